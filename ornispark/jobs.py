@@ -15,9 +15,11 @@ from ornispark.functions import columns as C
 from ornispark.functions.ids import stable_id
 from ornispark.operators import analytics as A
 from ornispark.operators import corrections as K
+from ornispark.operators import modeling as MD
 from ornispark.operators import monitoring as M
 from ornispark.operators import prep as P
 from ornispark.operators import quality as Q
+from ornispark.operators import references as R
 from ornispark.operators import spatial as S
 from ornispark.operators import taxonomy as TX
 from ornispark.operators import traits as TR
@@ -611,3 +613,55 @@ def stream_visit_assembly(spark: SparkSession, d: str) -> DataFrame:
     summary, late = U.visit_assembly(records, _taxa(spark, d))
     store.write_table(spark, late, root, "late_records")
     return summary
+
+
+# ---------------------------------------------------------------- model maintenance
+
+
+def inherit_relations(spark: SparkSession, d: str) -> DataFrame:
+    """Relations copied from 2023 taxon versions to their renamed 2024 successors."""
+    taxa = _taxa(spark, d)
+    changes = TX.change_log(TX.taxonomy_changes(taxa, read_table(spark, d, "release_crosswalk")))
+    return TR.inherit_relations(taxa, changes, _traits(spark, d), read_table(spark, d, "label_map"), 2023, 2024)
+
+
+def delete_with_references(spark: SparkSession, d: str) -> DataFrame:
+    """Deletes deprecated 2023 taxon versions from a model holding both releases.
+
+    Trait links and statuses of the deleted versions cascade, report_as links
+    to them are set to null, and observations restrict the delete.
+    """
+    taxa = _taxa(spark, d)
+    traits, lm = _traits(spark, d), read_table(spark, d, "label_map")
+    versions = TX.load_taxonomy_release(taxa, 2023)["versions"].unionByName(
+        TX.load_taxonomy_release(taxa, 2024)["versions"])
+    relations = None
+    for y in (2023, 2024):
+        r = TR.species_relations(TR.matched_traits(traits, taxa, y), lm).withColumn(
+            "taxon_version_id", stable_id("taxon_version", F.col("species_code"), F.lit(y)))
+        relations = r if relations is None else relations.unionByName(r)
+    relations = relations.withColumn("relation_id", stable_id("relation", "taxon_version_id", "relation", "value"))
+    observations = M.extract_observations(_survey(spark, d), taxa)
+    tables = {"taxon_version": versions, "species_relation": relations, "species_observation": observations}
+    keys = {"taxon_version": "taxon_version_id", "species_relation": "relation_id",
+            "species_observation": "observation_id"}
+    refs = [
+        R.Reference("species_relation", "taxon_version_id", "taxon_version", "taxon_version_id", R.CASCADE),
+        R.Reference("taxon_version", "report_as_version_id", "taxon_version", "taxon_version_id", R.SET_NULL),
+        R.Reference("species_observation", "taxon_id", "taxon_version", "taxon_version_id", R.RESTRICT),
+    ]
+    changes = TX.taxonomy_changes(taxa, read_table(spark, d, "release_crosswalk"))
+    deprecated = changes.filter(F.col("change_type") == "deprecated").select(
+        stable_id("taxon_version", F.col("from_code"), F.lit(2023)).alias("taxon_version_id"))
+    return R.delete_with_references(tables, keys, refs, "taxon_version", deprecated).summary
+
+
+def predict_breeding_status(spark: SparkSession, d: str) -> DataFrame:
+    """Scores every recorded (unit, species); writes held-out predictions and the held-out ROC AUC."""
+    root = new_work_dir(spark, "breeding_model")
+    model = MD.predict_breeding_status(_survey(spark, d), read_table(spark, d, "breeding_sheet"), _taxa(spark, d))
+    store.write_table(spark, model.held_out, root, "held_out_predictions")
+    store.write_table(spark, spark.createDataFrame([("held_out_auc", float(model.held_out_auc))],
+                                                   "metric string, value double"), root, "model_quality")
+    store.write_table(spark, model.scores, root, "breeding_scores")
+    return store.read_table(spark, root, "breeding_scores")

@@ -238,3 +238,29 @@ def taxon_trait_view(taxa: DataFrame, traits: DataFrame, label_map: DataFrame,
         world.alias("global_code"), F.try_element_at(desc, world).alias("global_description"),
         il2018.alias("il2018_code"), F.try_element_at(desc, il2018).alias("il2018_description"),
     )
+
+
+def species_relations(matched: DataFrame, label_map: DataFrame) -> DataFrame:
+    """All per-species relations as (species_code, relation, value): trait links and conservation statuses."""
+    links = trait_links(matched, label_map).select("species_code", F.col("trait_table").alias("relation"), "value")
+    statuses = unpivot_conservation(matched).select(
+        "species_code", F.concat(F.lit("conservation_status:"), F.col("conservation_scheme")).alias("relation"),
+        F.col("conservation_code").alias("value"))
+    return links.unionByName(statuses)
+
+
+def inherit_relations(taxa: DataFrame, changes: DataFrame, traits: DataFrame, label_map: DataFrame,
+                      old_year: int, new_year: int) -> DataFrame:
+    """Relations an old taxon version passes to its successor along inheriting change edges.
+
+    `changes` holds (from_code, to_code, inherits_relations). Traits and
+    statuses of the old version come from the trait sheet matched to the old
+    release; a relation is copied only where the successor lacks that
+    relation value already.
+    """
+    edges = changes.filter(F.col("inherits_relations")).select("from_code", "to_code").distinct()
+    old = species_relations(matched_traits(traits, taxa, old_year), label_map)
+    new = species_relations(matched_traits(traits, taxa, new_year), label_map)
+    moved = old.join(edges, old["species_code"] == edges["from_code"]).select(
+        F.col("to_code").alias("species_code"), F.col("from_code").alias("inherited_from"), "relation", "value")
+    return moved.join(new, ["species_code", "relation", "value"], "left_anti")
