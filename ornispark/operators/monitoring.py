@@ -77,18 +77,38 @@ def extract_points(df: DataFrame) -> DataFrame:
     ny = (-F.col("year")).alias("ny")
     factors = ["habitat", "agriculture", "settlements", "dunes", "land_use"]
     agg = rows.groupBy(*POINT_KEY).agg(
-        F.min_by(F.struct(F.col("latitude").alias("la"), F.col("longitude").alias("lo")),
+        F.min_by(F.struct(F.col("latitude").alias("la"), F.col("longitude").alias("lo"), F.col("year").alias("yr")),
                  F.struct(unlocated, ny, F.col("latitude"), F.col("longitude"))).alias("_pos"),
-        F.min_by(F.struct(*factors), F.struct(unlocated, ny, F.col("record_id"))).alias("_f"),
+        F.min_by(F.struct(*factors, F.col("record_id").alias("rid")),
+                 F.struct(unlocated, ny, F.col("record_id"))).alias("_f"),
     )
     return agg.select(
         point_id().alias("point_id"), site_id().alias("site_id"), *POINT_KEY,
         F.col("_pos.la").alias("latitude"), F.col("_pos.lo").alias("longitude"),
         F.col("_f.habitat").alias("habitat_type"),
         *[F.col(f"_f.{c}").alias(c) for c in factors[1:]],
+        F.col("_pos.yr").alias("position_year"), F.col("_f.rid").alias("factor_record_id"),
     )
 
 
+def merge_points(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combines two point tables as if their rows had been extracted together.
+
+    Each point row carries the year its position came from and the record its
+    factors came from, so the merge applies the same choice as extract_points.
+    """
+    both = a.unionByName(b)
+    unlocated = (F.col("latitude").isNull() | F.col("longitude").isNull()).alias("u")
+    ny = (-F.col("position_year")).alias("ny")
+    attrs = ["habitat_type", "agriculture", "settlements", "dunes", "land_use", "factor_record_id"]
+    agg = both.groupBy("point_id", "site_id", *POINT_KEY).agg(
+        F.min_by(F.struct("latitude", "longitude", "position_year"),
+                 F.struct(unlocated, ny, F.col("latitude"), F.col("longitude"))).alias("_pos"),
+        F.min_by(F.struct(*attrs), F.struct(unlocated, ny, F.col("factor_record_id"))).alias("_f"))
+    return agg.select("point_id", "site_id", *POINT_KEY, "_pos.latitude", "_pos.longitude",
+                      *[F.col(f"_f.{c}").alias(c) for c in attrs[:-1]], "_pos.position_year", "_f.factor_record_id")
+
+
 def extract_campaigns(df: DataFrame) -> DataFrame:
     return (df.filter(F.col("campaign").isNotNull()).groupBy("campaign")
             .agg(F.min("year").alias("start_year"), F.max("year").alias("end_year"))

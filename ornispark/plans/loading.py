@@ -132,12 +132,11 @@ def clear_monitoring_tables(spark: SparkSession, root: str, tables: list[str] |
     return spark.createDataFrame(report, "table_name string, rows_removed bigint, rows_left bigint")
 
 
-# Natural keys of each table for incremental loads.
+# Natural keys of the tables that only ever gain rows in incremental loads.
 NATURAL_KEYS = {
     "monitoring_unit": ["unit_id"],
     "monitoring_subunit": ["subunit_id"],
     "monitoring_site": ["site_id"],
-    "monitoring_point": ["point_id"],
     "monitoring_event": ["event_id"],
     "species_observation": ["observation_id"],
     "species_breeding_relationship": ["relationship_id"],
@@ -146,11 +145,14 @@ NATURAL_KEYS = {
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, taxa: DataFrame, breeding: DataFrame, root: str,
                  batch_name: str, year: int = CURRENT_RELEASE) -> None:
-    """Adds one batch of survey rows: inserts entities with new natural keys, widens campaign years.
+    """Adds one batch of survey rows: inserts entities with new natural keys, widens campaign years
+    and moves points to their latest position.
 
     Each table's new rows go to their own part folder, written all or nothing;
     a batch already applied adds nothing. Observation ids are record id plus
-    occurrence, so a batch loaded twice adds no observation.
+    occurrence, so a batch loaded twice adds no observation. Campaigns and
+    points are merged with the existing rows and replaced atomically, since a
+    later year widens a campaign and can move a point.
     """
     specs = model_specs(batch, taxa, breeding, year)
     for name, keys in NATURAL_KEYS.items():
@@ -168,6 +170,10 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, taxa: DataFrame, breedin
         campaigns = (old.unionByName(campaigns).groupBy("campaign_id", "campaign_code")
                      .agg(F.min("start_year").alias("start_year"), F.max("end_year").alias("end_year")))
     store.replace_table(spark, campaigns, root, "monitoring_campaign")
+    points = specs["monitoring_point"].build()
+    if store.table_complete(spark, root, "monitoring_point"):
+        points = M.merge_points(store.read_table(spark, root, "monitoring_point"), points)
+    store.replace_table(spark, points, root, "monitoring_point")
 
 
 def upsert_yearly_batches(spark: SparkSession, survey: DataFrame, taxa: DataFrame, breeding: DataFrame,
