@@ -180,12 +180,14 @@ def _mode_donors(donors: DataFrame, key: list[str]) -> DataFrame:
 def impute_from_other_years(df: DataFrame, year: int, key: list[str] = RULE_KEY) -> DataFrame:
     """Overwrites one year's positions with the most frequent position of the key's other years."""
     donors = _mode_donors(df.filter(F.col("year") != F.lit(year)), key)
-    target = F.col("year") == F.lit(year)
-    joined = df.join(donors, key, "left")
-    return joined.withColumns({
-        "latitude": F.when(target & F.col("_d_lat").isNotNull(), F.col("_d_lat")).otherwise(F.col("latitude")),
-        "longitude": F.when(target & F.col("_d_lon").isNotNull(), F.col("_d_lon")).otherwise(F.col("longitude")),
-    }).drop("_d_lat", "_d_lon")
+    target = F.coalesce(F.col("year") == F.lit(year), F.lit(False))
+    # Only the target year's rows meet the donors; all other rows pass through without a shuffle.
+    joined = df.filter(target).join(donors, key, "left")
+    fixed = joined.withColumns({
+        "latitude": F.coalesce(F.col("_d_lat"), F.col("latitude")),
+        "longitude": F.coalesce(F.col("_d_lon"), F.col("longitude")),
+    }).drop("_d_lat", "_d_lon").select(*df.columns)
+    return df.filter(~target).unionByName(fixed)
 
 
 def impute_from_siblings(df: DataFrame, chosen: Column, key: list[str]) -> DataFrame:
@@ -200,13 +202,14 @@ def impute_from_siblings(df: DataFrame, chosen: Column, key: list[str]) -> DataF
     for k in key:
         c = marked[k].eqNullSafe(d[f"_dk_{k}"])
         cond = c if cond is None else cond & c
-    joined = marked.join(d, cond, "left")
-    return joined.withColumns({
-        "latitude": F.when(F.col("_chosen") & F.col("_d_lat").isNotNull(), F.col("_d_lat")).otherwise(
-            F.col("latitude")),
-        "longitude": F.when(F.col("_chosen") & F.col("_d_lon").isNotNull(), F.col("_d_lon")).otherwise(
-            F.col("longitude")),
-    }).drop("_chosen", "_d_lat", "_d_lon", *[f"_dk_{k}" for k in key])
+    # Only chosen rows meet the donors; all other rows pass through without a shuffle.
+    chosen_rows = marked.filter(F.col("_chosen"))
+    joined = chosen_rows.join(d, cond, "left")
+    fixed = joined.withColumns({
+        "latitude": F.coalesce(F.col("_d_lat"), F.col("latitude")),
+        "longitude": F.coalesce(F.col("_d_lon"), F.col("longitude")),
+    }).select(*df.columns)
+    return marked.filter(~F.col("_chosen")).drop("_chosen").unionByName(fixed)
 
 
 def correct_survey_rows(df: DataFrame, rules: DataFrame, impute_year: int = 2012,

@@ -13,8 +13,9 @@ Scale notes:
   among those at most 2 * DIRECTIONS candidates with higher-order functions.
   Every hull vertex that is extreme within the sampled directions is kept,
   so the result is within a factor cos(pi / (2 * DIRECTIONS)) of the exact
-  diameter (0.03 % with 64 directions) and exact for points whose positions
-  are all extreme, which covers the usual handful of positions.
+  diameter (0.12 % with 32 directions, directions taken in a local plane with
+  east scaled by cos(latitude)) and exact for points whose positions are all
+  extreme, which covers the usual handful of positions.
 - Radius and nearest-neighbour searches are equi-joins on cube cells of
   Earth-centred coordinates: one side is expanded to its 27 neighbouring
   cells, so only nearby pairs are ever formed, with no pole or date-line
@@ -35,7 +36,7 @@ from ornispark.functions import geo
 from ornispark.functions.ids import stable_id
 from ornispark.schema import MEAN_EARTH_RADIUS_M, POINT_KEY
 
-DIRECTIONS = 64
+DIRECTIONS = 32
 DEFAULT_THRESHOLD_M = 100.0
 UNIQUE, CORRECTED, FLAGGED = "unique", "auto_corrected", "flagged"
 
@@ -72,21 +73,77 @@ def position_history(df: DataFrame, keys: list[str] = POINT_KEY) -> DataFrame:
             .withColumn("years_text", F.array_join(F.transform("years", lambda y: F.format_string("%04d", y)), ";")))
 
 
-def _direction_extremes(lat: Column, lon: Column) -> list[Column]:
+# Positions are packed into one bigint (offset micro-degrees of latitude in the high
+# 32 bits, of longitude in the low 32 bits) so that per-point extremes are
+# fixed-width aggregates that hash-aggregate map-side with code generation.
+_OFFSET = 1 << 30
+_PACKABLE = 1073.0
+
+
+def _micro(x: Column) -> Column:
+    return F.rint(x * F.lit(1e6)).cast("bigint")
+
+
+def pack_position(lat: Column, lon: Column) -> Column:
+    return ((_micro(lat) + F.lit(_OFFSET)) * F.lit(1 << 32)) + (_micro(lon) + F.lit(_OFFSET))
+
+
+def unpack_latitude(packed: Column) -> Column:
+    return (F.floor(packed / F.lit(1 << 32)) - F.lit(_OFFSET)).cast("double") / F.lit(1e6)
+
+
+def unpack_longitude(packed: Column) -> Column:
+    return (F.pmod(packed, F.lit(1 << 32)) - F.lit(_OFFSET)).cast("double") / F.lit(1e6)
+
+
+def _direction_extremes(lat: Column, lon: Column, packed: Column) -> list[Column]:
+    """Extreme positions in DIRECTIONS directions of a local plane (east scaled by cos(latitude))."""
     out = []
-    pos = F.struct(lat.alias("latitude"), lon.alias("longitude"))
+    east = lon * F.cos(F.radians(lat))
     for k in range(DIRECTIONS):
         t = math.pi * k / DIRECTIONS
-        proj = lon * F.lit(math.cos(t)) + lat * F.lit(math.sin(t))
-        out.append(F.max_by(pos, proj))
-        out.append(F.min_by(pos, proj))
+        proj = east * F.lit(math.cos(t)) + lat * F.lit(math.sin(t))
+        out.append(F.max_by(packed, proj))
+        out.append(F.min_by(packed, proj))
     return out
 
 
 def _max_pair_distance(cands: Column) -> Column:
-    """Largest geodesic distance between two positions of an array."""
-    return F.array_max(F.transform(cands, lambda a: F.array_max(F.transform(
-        cands, lambda b: geo.geodesic_m(a["latitude"], a["longitude"], b["latitude"], b["longitude"])))))
+    """Largest geodesic distance between two packed positions of an array.
+
+    Each candidate is converted to Earth-centred coordinates once; pairs then
+    only compare straight-line distances, and the largest is turned into an arc.
+    """
+    xyz = F.transform(cands, lambda c: F.struct(*[v.alias(n) for v, n in zip(
+        geo.ecef(unpack_latitude(c), unpack_longitude(c)), ("x", "y", "z"))]))
+
+    def chord2(a, b):
+        return (a["x"] - b["x"]) ** 2 + (a["y"] - b["y"]) ** 2 + (a["z"] - b["z"]) ** 2
+
+    longest = F.array_max(F.transform(xyz, lambda a: F.array_max(F.transform(xyz, lambda b: chord2(a, b)))))
+    return geo.chord_to_arc(F.sqrt(longest))
+
+
+# Ordering key of the latest position: greatest year, then smallest latitude, then longitude,
+# as one decimal so that the choice is a fixed-width max.
+_TEN10 = 10 ** 10
+
+
+def _latest_key(year: Column, lat: Column, lon: Column) -> Column:
+    d = "decimal(38,0)"
+    return (year.cast(d) * F.lit(_TEN10).cast(d) * F.lit(_TEN10).cast(d)
+            + (F.lit(_TEN10 - 1) - (_micro(lat) + F.lit(_OFFSET))).cast(d) * F.lit(_TEN10).cast(d)
+            + (F.lit(_TEN10 - 1) - (_micro(lon) + F.lit(_OFFSET))).cast(d))
+
+
+def _decode_latest(key: Column) -> tuple[Column, Column, Column]:
+    d = "decimal(38,0)"
+    ten = F.lit(_TEN10).cast(d)
+    year = F.floor(key / (ten * ten)).cast("int")
+    lat_u = F.lit(_TEN10 - 1) - F.pmod(F.floor(key / ten).cast(d), ten).cast("bigint")
+    lon_u = F.lit(_TEN10 - 1) - F.pmod(key, ten).cast("bigint")
+    return ((lat_u - F.lit(_OFFSET)).cast("double") / F.lit(1e6),
+            (lon_u - F.lit(_OFFSET)).cast("double") / F.lit(1e6), year)
 
 
 def point_summary(df: DataFrame, keys: list[str] = POINT_KEY, threshold_m: float = DEFAULT_THRESHOLD_M) -> DataFrame:
@@ -95,28 +152,44 @@ def point_summary(df: DataFrame, keys: list[str] = POINT_KEY, threshold_m: float
     Columns: position_count, row_count, years, spread_m (null for one position or a
     latitude beyond +-90), point_class, chosen_latitude/longitude/year (the located
     row with the greatest year, ties to the smallest latitude, then longitude).
+
+    Rows are first reduced to distinct positions; the point level then works on
+    fixed-width aggregates only.
     """
     rows = located_rows(df)
     lat, lon = F.col("latitude"), F.col("longitude")
-    chosen = F.min_by(F.struct(lat.alias("la"), lon.alias("lo"), F.col("year").alias("yr")),
-                      F.struct((-F.col("year")).alias("ny"), lat, lon))
-    agg = rows.groupBy(*keys).agg(
-        F.count_distinct(F.struct(lat, lon)).cast("int").alias("position_count"),
-        F.count("*").alias("row_count"),
-        F.array_sort(F.collect_set("year")).alias("years"),
-        F.max(~geo.valid_latitude(lat)).alias("_bad_lat"),
-        chosen.alias("_chosen"),
-        F.array(*_direction_extremes(lat, lon)).alias("_cands"),
+    positions = rows.groupBy(*keys, "latitude", "longitude").agg(
+        F.count("*").alias("n"), F.max("year").alias("last_year"))
+    packable = (F.abs(lat) <= _PACKABLE) & (F.abs(lon) <= _PACKABLE)
+    good = geo.valid_latitude(lat) & packable
+    packed = F.when(good, pack_position(lat, lon))
+    agg = positions.groupBy(*keys).agg(
+        F.count("*").cast("int").alias("position_count"),
+        F.sum("n").alias("row_count"),
+        F.max(~good).alias("_bad_lat"),
+        F.max(F.when(packable, _latest_key(F.col("last_year"), lat, lon))).alias("_latest"),
+        F.array(*_direction_extremes(F.when(good, lat), F.when(good, lon), packed)).alias("_cands"),
     )
+    years = rows.select(*keys, "year").distinct().groupBy(*keys).agg(
+        F.array_sort(F.collect_set("year")).alias("years"))
+    # Positions too far out of range to pack (garbage coordinates) are rare; their latest is found apart.
+    odd = positions.filter(~packable).groupBy(*keys).agg(
+        F.max(F.struct(F.col("last_year").alias("yr"), (-lat).alias("nla"), (-lon).alias("nlo"))).alias("_u"))
+    agg = _join_null_safe(_join_null_safe(agg, years, keys), odd, keys, "left")
     spread = F.when((F.col("position_count") > 1) & ~F.col("_bad_lat"),
-                    _max_pair_distance(F.array_distinct(F.col("_cands"))))
+                    _max_pair_distance(F.array_distinct(F.filter(F.col("_cands"), lambda c: c.isNotNull()))))
     cls = (F.when(F.col("position_count") == 1, F.lit(UNIQUE))
            .when(F.col("_bad_lat") | (F.col("spread_m") > F.lit(threshold_m)), F.lit(FLAGGED))
            .otherwise(F.lit(CORRECTED)))
+    c_lat, c_lon, c_year = _decode_latest(F.col("_latest"))
+    u = F.col("_u")
+    use_odd = u.isNotNull() & (c_year.isNull() | (F.struct(u["yr"], u["nla"], u["nlo"])
+                                                  > F.struct(c_year, -c_lat, -c_lon)))
     return (agg.withColumn("spread_m", spread).withColumn("point_class", cls)
-            .withColumns({"chosen_latitude": F.col("_chosen.la"), "chosen_longitude": F.col("_chosen.lo"),
-                          "chosen_year": F.col("_chosen.yr")})
-            .drop("_bad_lat", "_chosen", "_cands"))
+            .withColumns({"chosen_latitude": F.when(use_odd, -u["nla"]).otherwise(c_lat),
+                          "chosen_longitude": F.when(use_odd, -u["nlo"]).otherwise(c_lon),
+                          "chosen_year": F.when(use_odd, u["yr"]).otherwise(c_year)})
+            .drop("_bad_lat", "_latest", "_u", "_cands"))
 
 
 def position_spread(df: DataFrame, keys: list[str] = POINT_KEY) -> DataFrame:
@@ -134,16 +207,20 @@ def snap_to_latest(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys
         F.col("chosen_year").alias("year"))
 
 
-def snap_audit(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys: list[str] = POINT_KEY) -> DataFrame:
-    return point_summary(df, keys, threshold_m).filter(F.col("point_class") == CORRECTED).select(
+def snap_audit(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys: list[str] = POINT_KEY,
+               summary: DataFrame | None = None) -> DataFrame:
+    summary = summary if summary is not None else point_summary(df, keys, threshold_m)
+    return summary.filter(F.col("point_class") == CORRECTED).select(
         *keys, "position_count",
         F.array_join(F.transform("years", lambda y: F.format_string("%04d", y)), ";").alias("years_text"),
         "spread_m", "chosen_latitude", "chosen_longitude", "chosen_year", "row_count")
 
 
-def flagged_points(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys: list[str] = POINT_KEY) -> DataFrame:
+def flagged_points(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys: list[str] = POINT_KEY,
+                   summary: DataFrame | None = None) -> DataFrame:
     """Each flagged point with its spread, counts and every position with its years."""
-    summary = point_summary(df, keys, threshold_m).filter(F.col("point_class") == FLAGGED)
+    summary = summary if summary is not None else point_summary(df, keys, threshold_m)
+    summary = summary.filter(F.col("point_class") == FLAGGED)
     hist = position_history(df, keys)
     flagged_hist = _semi_null_safe(hist, summary.select(*keys), keys)
     positions = flagged_hist.groupBy(*keys).agg(F.array_sort(F.collect_list(
@@ -180,7 +257,8 @@ def clean_point_positions(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_
     rows = _with_coords(df)
     if "orig_lat" not in rows.columns:
         rows = rows.withColumns({"orig_lat": F.col("lat"), "orig_lon": F.col("lon")})
-    summary = point_summary(rows, keys, threshold_m)
+    # One row per point, reused by the cleaned rows and all three reports: computed once, lineage cut.
+    summary = point_summary(rows, keys, threshold_m).checkpoint()
     cls = summary.select(*keys, "point_class", "chosen_latitude", "chosen_longitude")
     has = C.located()
     joined = rows.withColumn("_located", has)
@@ -195,8 +273,9 @@ def clean_point_positions(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_
     extra = ["_located", "chosen_latitude", "chosen_longitude", *[f"_c_{k}" for k in keys]]
     kept = out.filter(~is_flagged).drop(*extra)
     dropped = out.filter(is_flagged).drop(*extra)
-    return CleanedPositions(rows=kept, dropped=dropped, flagged=flagged_points(rows, threshold_m, keys),
-                            audit=snap_audit(rows, threshold_m, keys), summary=cleaning_summary_from(rows, summary))
+    return CleanedPositions(rows=kept, dropped=dropped, flagged=flagged_points(rows, threshold_m, keys, summary),
+                            audit=snap_audit(rows, threshold_m, keys, summary),
+                            summary=cleaning_summary_from(rows, summary))
 
 
 def cleaning_summary_from(rows: DataFrame, summary: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Loading the monitoring model: a full load, a restartable load, yearly
 incremental loads, and clearing the tables.
 
-A full load derives every model table from the survey rows, checks its keys,
-required columns and references, and writes it, parents first; the first
-table that fails its checks stops the load. Each table write is all or
+A full load derives every model table from the survey rows, stages it as
+Parquet, checks the staged rows' keys, required columns and references, and
+only then moves it into place, parents first; the first table that fails
+its checks stops the load and is never published. Each table write is all or
 nothing (staged, then renamed into place), and tables already complete are
 skipped, so a stopped load restarted any number of times ends with exactly
 the tables of one uninterrupted load. Only counts reach the driver.
@@ -95,11 +96,11 @@ def load_monitoring_model(spark: SparkSession, survey: DataFrame, taxa: DataFram
             continue
         if store.table_complete(spark, root, name):
             continue
-        df = spec.build()
-        problems = check_table(spark, name, df, spec, root)
+        staging = store.stage_table(spec.build(), root, name)
+        problems = check_table(spark, name, spark.read.parquet(staging), spec, root)
         if problems:
             raise LoadCheckFailed("; ".join(problems))
-        store.write_table(spark, df, root, name)
+        store.commit_table(spark, staging, root, name)
     if tables is None:
         if not store.table_complete(spark, root, "rejected_observation"):
             store.write_table(spark, M.rejected_observations(survey, taxa, year), root, "rejected_observation")

@@ -34,11 +34,21 @@ def table_complete(spark: SparkSession, root: str, table: str) -> bool:
     return exists(spark, table_path(root, table))
 
 
+def stage_table(df: DataFrame, root: str, table: str) -> str:
+    """Writes a table's rows to a fresh staging folder, not yet visible as the table."""
+    staging = f"{root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    return staging
+
+
 def write_table(spark: SparkSession, df: DataFrame, root: str, table: str) -> str:
     """Writes a table atomically: to a fresh staging folder, then renamed into place."""
+    return commit_table(spark, stage_table(df, root, table), root, table)
+
+
+def commit_table(spark: SparkSession, staging: str, root: str, table: str) -> str:
+    """Moves a staged table into place with one rename."""
     final = table_path(root, table)
-    staging = f"{root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
     fs, dst = _fs(spark, final)
     _, src = _fs(spark, staging)
     parent = dst.getParent()

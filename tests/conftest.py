@@ -19,9 +19,8 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", None) or checkpoint)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
