@@ -25,7 +25,7 @@ from ornispark.operators import taxonomy as TX
 from ornispark.operators import traits as TR
 from ornispark.plans import cleaning as CL
 from ornispark.plans import loading as LD
-from ornispark.schema import POINT_KEY, SURVEY_COLUMNS, TRAIT_LIST_COLUMNS
+from ornispark.schema import POINT_KEY, SURVEY_COLUMNS
 from ornispark.sources import csv as CSV
 from ornispark.sources import model_store as store
 from ornispark.sources.tables import new_work_dir, read_table
@@ -148,14 +148,12 @@ def load_species_traits(spark: SparkSession, d: str) -> DataFrame:
     matched = TR.matched_traits(traits, taxa).checkpoint()
     links = TR.trait_links(matched, lm)
     store.write_table(spark, TR.scalar_traits(matched), root, "species_traits")
-    store.write_table(spark, links, root, "trait_links")
-    for table, _ in TRAIT_LIST_COLUMNS:
-        store.write_table(spark, store.read_table(spark, root, "trait_links").filter(F.col("trait_table") == table)
-                          .select("species_code", F.col("value").alias(table)), root, table)
+    # The nine link tables are written at once, one folder per table (trait_table=<name>).
+    store.write_table(spark, links.repartition("trait_table"), root, "trait_links", partition_by=["trait_table"])
     store.write_table(spark, TR.unpivot_conservation(matched), root, "taxon_conservation_status")
     store.write_table(spark, TR.rejected_traits(traits, taxa), root, "unmatched_trait_rows")
     store.write_table(spark, TR.reject_unknown_values(matched, lm), root, "unknown_trait_values")
-    return store.read_table(spark, root, "trait_links")
+    return store.read_table(spark, root, "trait_links").select("species_code", "trait_table", "value")
 
 
 def taxon_trait_view(spark: SparkSession, d: str) -> DataFrame:

@@ -217,15 +217,9 @@ def diff_datasets(left: DataFrame, right: DataFrame, ignore: tuple[str, ...] = (
         return df.select(*sel)
 
     lsig, rsig = signature(left), signature(right)
-    keys = lsig.columns
-    lc = lsig.groupBy(*keys).agg(F.count("*").alias("_m"))
-    rc = rsig.groupBy(*keys).agg(F.count("*").alias("_n"))
-    rr = rc.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_n")
-    cond = None
-    for k in keys:
-        e = lc[k].eqNullSafe(rr[f"_r_{k}"])
-        cond = e if cond is None else cond & e
-    j = lc.join(rr, cond, "full_outer")
+    lc = lsig.groupBy(F.struct(*lsig.columns).alias("_sig")).agg(F.count("*").alias("_m"))
+    rc = rsig.groupBy(F.struct(*rsig.columns).alias("_rsig")).agg(F.count("*").alias("_n"))
+    j = lc.join(rc, lc["_sig"].eqNullSafe(rc["_rsig"]), "full_outer")
     m, n = F.coalesce(F.col("_m"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0))
     totals = j.agg(F.sum(m * n).alias("both"), F.sum(F.when(n == 0, m)).alias("left_only"),
                    F.sum(F.when(m == 0, n)).alias("right_only"))

@@ -231,7 +231,9 @@ def correct_survey_rows(df: DataFrame, rules: DataFrame, impute_year: int = 2012
         F.col("n").cast("bigint").alias("hits"))
     rows = delete_rows(rows, artifact_predicate())
     batch = apply_rule_batch(rows, rules)
-    rows = rename_near_position(batch.rows, rules)
+    # The imputations below read these rows several times (donors and the rows they fix); cut the lineage
+    # once so the rule joins run once.
+    rows = rename_near_position(batch.rows, rules).checkpoint()
     rows = impute_from_other_years(rows, impute_year)
     rows = impute_from_siblings(rows, F.col("latitude").isNull() | F.col("longitude").isNull(),
                                 ["unit", "subunit", "site", "point_name", "year"])

@@ -34,16 +34,20 @@ def table_complete(spark: SparkSession, root: str, table: str) -> bool:
     return exists(spark, table_path(root, table))
 
 
-def stage_table(df: DataFrame, root: str, table: str) -> str:
+def stage_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> str:
     """Writes a table's rows to a fresh staging folder, not yet visible as the table."""
     staging = f"{root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
     return staging
 
 
-def write_table(spark: SparkSession, df: DataFrame, root: str, table: str) -> str:
+def write_table(spark: SparkSession, df: DataFrame, root: str, table: str,
+                partition_by: list[str] | None = None) -> str:
     """Writes a table atomically: to a fresh staging folder, then renamed into place."""
-    return commit_table(spark, stage_table(df, root, table), root, table)
+    return commit_table(spark, stage_table(df, root, table, partition_by), root, table)
 
 
 def commit_table(spark: SparkSession, staging: str, root: str, table: str) -> str:
