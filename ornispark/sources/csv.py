@@ -31,6 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = SURVEY_SCHEM
     raw = (spark.read.schema(text_schema)
            .option("header", True).option("multiLine", True).option("escape", '"')
            .option("encoding", encoding).option("enforceSchema", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     typed, failed = [], []
     for f in schema.fields:
@@ -59,6 +60,7 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Non
     cols = columns or df.columns
     (df.select(*cols).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
      .csv(path))
 
@@ -67,4 +69,5 @@ def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> Data
     """Reads headed CSV back with every column as text; empty fields are null."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
