@@ -663,3 +663,25 @@ def predict_breeding_status(spark: SparkSession, d: str) -> DataFrame:
                                                    "metric string, value double"), root, "model_quality")
     store.write_table(spark, model.scores, root, "breeding_scores")
     return store.read_table(spark, root, "breeding_scores")
+
+
+def rejected_observations(spark: SparkSession, d: str) -> DataFrame:
+    """Survey rows whose named species resolves to no taxon of the current release."""
+    return M.rejected_observations(_survey(spark, d), _taxa(spark, d)).select("record_id", "sci_name", "reason")
+
+
+def points_without_position(spark: SparkSession, d: str) -> DataFrame:
+    """Survey points with no row carrying both coordinates; the point table cannot place them."""
+    return M.extract_points(_survey(spark, d)).filter(
+        F.col("latitude").isNull() | F.col("longitude").isNull()).select(*POINT_COLS)
+
+
+def taxon_change_log(spark: SparkSession, d: str) -> DataFrame:
+    """The release-to-release change log with version ids and whether relations are inherited."""
+    return TX.change_log(TX.taxonomy_changes(_taxa(spark, d), read_table(spark, d, "release_crosswalk")))
+
+
+def breeding_model_quality(spark: SparkSession, d: str) -> DataFrame:
+    """Held-out area under the ROC curve of the breeding model, cross-validated by (unit, species) pair."""
+    model = MD.predict_breeding_status(_survey(spark, d), read_table(spark, d, "breeding_sheet"), _taxa(spark, d))
+    return spark.createDataFrame([("held_out_auc", float(model.held_out_auc))], "metric string, value double")
