@@ -10,7 +10,7 @@ which aggregates map-side even for very large visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ornispark.functions import columns as C
@@ -140,10 +140,9 @@ def extract_observations(df: DataFrame, taxa: DataFrame, year: int = CURRENT_REL
     row's occurrence number among its copies, so reloads are idempotent.
     """
     rows = with_visit_date(resolve_species(df, taxa, year=year))
-    occ = F.row_number().over(Window.partitionBy("record_id").orderBy(F.lit(1)))
     bands = {f"radius_{b[4:]}": F.coalesce(F.col(b), F.lit(0)) for b in
              ["rad_0_20", "rad_20_100", "rad_100_250", "rad_over_250"]}
-    return rows.withColumn("occurrence", occ).select(
+    return with_occurrence(rows).select(
         stable_id("species_observation", "record_id", "occurrence").alias("observation_id"),
         stable_id("monitoring_event", "campaign", *POINT_KEY, "event_date").alias("event_id"),
         stable_id("taxon_version", F.col("species_code"), F.lit(year)).alias("taxon_id"),
@@ -156,6 +155,18 @@ def extract_observations(df: DataFrame, taxa: DataFrame, year: int = CURRENT_REL
     )
 
 
+def with_occurrence(rows: DataFrame, key: str = "record_id") -> DataFrame:
+    """Numbers the copies of each record 1..n, keeping every copy.
+
+    Copies of a record are identical, so they are first counted (a map-side
+    combined aggregation, even when one record has a great many copies) and
+    then regenerated with their occurrence numbers.
+    """
+    others = [c for c in rows.columns if c != key]
+    counted = rows.groupBy(key).agg(F.count("*").alias("_n"), F.first(F.struct(*others)).alias("_row"))
+    return counted.select(key, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("occurrence"), "_row.*")
+
+
 def rejected_observations(df: DataFrame, taxa: DataFrame, year: int = CURRENT_RELEASE) -> DataFrame:
     """Rows whose non-null scientific name resolves to no taxon."""
     lookup = species_lookup(taxa, year)
