@@ -119,24 +119,31 @@ def clear_monitoring_tables(spark: SparkSession, d: str) -> DataFrame:
 
 
 def load_taxonomy_release(spark: SparkSession, d: str, year: int = TX.CURRENT_RELEASE) -> DataFrame:
-    """Loads one release: writes entities, versions, unresolved links, orphan removal and summary counts."""
+    """Loads one release: writes versions, entities (without orphans), unresolved links and summary counts.
+
+    Versions are written first; everything else is derived from the written
+    versions, so the release is read and resolved once.
+    """
     root = new_work_dir(spark, "taxonomy")
     taxa = _taxa(spark, d)
     loaded = TX.load_taxonomy_release(taxa, year)
-    store.write_table(spark, loaded["entities"], root, "taxon_entity")
     store.write_table(spark, loaded["versions"], root, "taxon_version")
-    store.write_table(spark, loaded["unresolved"], root, "unresolved_report_as")
-    entities = store.read_table(spark, root, "taxon_entity")
     versions = store.read_table(spark, root, "taxon_version")
+    entities = taxa.select("species_code").distinct().withColumn(
+        "taxon_entity_id", stable_id("taxon_entity", "species_code"))
     kept = TX.remove_orphan_entities(entities, versions)
-    store.replace_table(spark, kept["kept"].checkpoint(), root, "taxon_entity")
-    summary = spark.createDataFrame([
-        ("versions", store.read_table(spark, root, "taxon_version").count()),
-        ("report_as_resolved", versions.filter(F.col("report_as_resolved")).count()),
-        ("report_as_unresolved", store.read_table(spark, root, "unresolved_report_as").count()),
-    ], "metric string, value bigint")
+    store.write_table(spark, kept["kept"], root, "taxon_entity")
+    store.write_table(spark, versions.filter(~F.col("report_as_resolved")).select(
+        "species_code", "report_as", F.lit("report_as code not found in release").alias("reason")),
+        root, "unresolved_report_as")
+    counts = versions.agg(F.count("*").alias("versions"),
+                          F.count_if(F.col("report_as_resolved")).alias("report_as_resolved"),
+                          F.count_if(~F.col("report_as_resolved")).alias("report_as_unresolved"))
+    summary = counts.selectExpr(
+        "stack(3, 'versions', versions, 'report_as_resolved', report_as_resolved, "
+        "'report_as_unresolved', report_as_unresolved) as (metric, value)")
     store.write_table(spark, summary, root, "load_summary")
-    return store.read_table(spark, root, "taxon_version").select(
+    return versions.select(
         "species_code", "version_year", "scientific_name", "primary_com_name", "heb_name", "order_name",
         "family_name", "category", "taxon_order", "report_as", "report_as_resolved", "is_current")
 
