@@ -12,6 +12,7 @@ the tables of one uninterrupted load. Only counts reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -65,18 +66,37 @@ def model_specs(survey: DataFrame, taxa: DataFrame, breeding: DataFrame,
     }
 
 
-def check_table(spark: SparkSession, name: str, df: DataFrame, spec: TableSpec, root: str) -> list[str]:
-    """Problems found in a table before it is written: missing values, repeated keys, dangling references."""
+def check_table(spark: SparkSession, name: str, df: DataFrame, spec: TableSpec, root: str,
+                parents: dict[str, str] | None = None) -> list[str]:
+    """Problems found in a table before it is published: missing values, repeated keys, dangling references.
+
+    Required values and key uniqueness are checked in one aggregation; all
+    references are checked in one union of anti-joins, each stopping at its
+    first dangling row. Only a few flags reach the driver.
+    """
     problems = []
-    missing = df.filter(" OR ".join(f"`{c}` IS NULL" for c in spec.required))
-    if not missing.isEmpty():
+    missing = None
+    for c in spec.required:
+        e = F.col(c).isNull()
+        missing = e if missing is None else missing | e
+    flags = (df.groupBy(*spec.key).agg(F.count("*").alias("_n"), F.max(missing).alias("_miss"))
+             .agg(F.max(F.col("_n") > 1).alias("dup"), F.max("_miss").alias("miss")).first())
+    if flags is not None and flags.miss:
         problems.append(f"{name}: required value missing")
-    if not df.groupBy(*spec.key).count().filter(F.col("count") > 1).isEmpty():
+    if flags is not None and flags.dup:
         problems.append(f"{name}: repeated key {spec.key}")
-    for col, parent, pcol in spec.references:
-        parents = store.read_table(spark, root, parent).select(F.col(pcol).alias("_p"))
-        dangling = df.filter(F.col(col).isNotNull()).join(parents, F.col(col) == F.col("_p"), "left_anti")
-        if not dangling.isEmpty():
+    probes = []
+    for i, (col, parent, pcol) in enumerate(spec.references):
+        path = (parents or {}).get(parent) or store.table_path(root, parent)
+        rows = spark.read.parquet(path).select(F.col(pcol).alias("_p"))
+        dangling = df.filter(F.col(col).isNotNull()).join(rows, F.col(col) == F.col("_p"), "left_anti")
+        probes.append(dangling.select(F.lit(i).alias("ref")).limit(1))
+    if probes:
+        found = probes[0]
+        for p in probes[1:]:
+            found = found.unionByName(p)
+        for row in found.collect():
+            col, parent, _ = spec.references[row.ref]
             problems.append(f"{name}: {col} has no row in {parent}")
     return problems
 
@@ -91,16 +111,18 @@ def load_monitoring_model(spark: SparkSession, survey: DataFrame, taxa: DataFram
     """
     survey = survey.persist()
     specs = model_specs(survey, taxa, breeding, year)
-    for name, spec in specs.items():
-        if tables is not None and name not in tables:
-            continue
-        if store.table_complete(spark, root, name):
-            continue
-        staging = store.stage_table(spec.build(), root, name)
-        problems = check_table(spark, name, spark.read.parquet(staging), spec, root)
-        if problems:
-            raise LoadCheckFailed("; ".join(problems))
-        store.commit_table(spark, staging, root, name)
+    pending = [n for n in specs if (tables is None or n in tables) and not store.table_complete(spark, root, n)]
+    # Staged tables are invisible until committed, so all pending tables are staged and checked
+    # concurrently (Spark runs jobs from several threads side by side); they are then published
+    # parents first, and the first table that failed its checks stops the load.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(pending), 4))) as pool:
+        staged = dict(zip(pending, pool.map(lambda n: store.stage_table(specs[n].build(), root, n), pending)))
+        problems = dict(zip(pending, pool.map(
+            lambda n: check_table(spark, n, spark.read.parquet(staged[n]), specs[n], root, staged), pending)))
+    for name in pending:
+        if problems[name]:
+            raise LoadCheckFailed("; ".join(problems[name]))
+        store.commit_table(spark, staged[name], root, name)
     if tables is None:
         if not store.table_complete(spark, root, "rejected_observation"):
             store.write_table(spark, M.rejected_observations(survey, taxa, year), root, "rejected_observation")
@@ -113,8 +135,15 @@ def load_monitoring_model(spark: SparkSession, survey: DataFrame, taxa: DataFram
 
 
 def table_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    rows = [(n, store.read_table(spark, root, n).count()) for n in names if store.table_complete(spark, root, n)]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """(table_name, row_count) of the complete tables, counted in one job."""
+    parts = [store.read_table(spark, root, n).agg(F.count("*").alias("row_count")).select(
+        F.lit(n).alias("table_name"), "row_count") for n in names if store.table_complete(spark, root, n)]
+    if not parts:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return spark.createDataFrame(out.collect(), "table_name string, row_count bigint")
 
 
 def clear_monitoring_tables(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
