@@ -158,13 +158,13 @@ def extract_observations(df: DataFrame, taxa: DataFrame, year: int = CURRENT_REL
 def with_occurrence(rows: DataFrame, key: str = "record_id") -> DataFrame:
     """Numbers the copies of each record 1..n, keeping every copy.
 
-    Copies of a record are identical, so they are first counted (a map-side
-    combined aggregation, even when one record has a great many copies) and
-    then regenerated with their occurrence numbers.
+    Copies of a record are identical, so they are first counted by grouping
+    on the whole row (a hash aggregation combined map-side, even when one
+    record has a great many copies) and then regenerated with their
+    occurrence numbers.
     """
-    others = [c for c in rows.columns if c != key]
-    counted = rows.groupBy(key).agg(F.count("*").alias("_n"), F.first(F.struct(*others)).alias("_row"))
-    return counted.select(key, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("occurrence"), "_row.*")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    return counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("occurrence"))
 
 
 def rejected_observations(df: DataFrame, taxa: DataFrame, year: int = CURRENT_RELEASE) -> DataFrame:
