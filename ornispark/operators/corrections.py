@@ -109,9 +109,9 @@ def match_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     rows = df if "latitude" in df.columns else C.with_coordinates(df)
     keyed = rules_by_key(rules)
     joined = rows.join(keyed, RULE_KEY, "left")
-    return joined.withColumn(
-        "_matched", F.filter(F.coalesce(F.col("_rules"), F.array().cast(keyed.schema["_rules"].dataType)),
-                             _batch_match)).drop("_rules")
+    # Rows whose point has no rule (most rows) skip the array work: their match list is null.
+    return joined.withColumn("_matched", F.when(F.col("_rules").isNotNull(), F.filter(F.col("_rules"), _batch_match))
+                             ).drop("_rules")
 
 
 def apply_rule_batch(df: DataFrame, rules: DataFrame) -> Corrected:
@@ -166,7 +166,7 @@ def rename_near_position(df: DataFrame, rules: DataFrame) -> DataFrame:
                & (F.abs(F.col("longitude") - r["near_lon"]) < r["tolerance"]))
         return years_ok & F.coalesce(box, F.lit(False))
 
-    matched = F.filter(F.coalesce(F.col("_rules"), F.array().cast(keyed.schema["_rules"].dataType)), hit)
+    matched = F.when(F.col("_rules").isNotNull(), F.filter(F.col("_rules"), hit))
     return joined.withColumn("point_name", F.coalesce(_last_set(matched, "new_name"), F.col("point_name"))).drop(
         "_rules")
 
