@@ -36,7 +36,7 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x
 #: Words of more bytes are merged one at a time, in time proportional to length times its logarithm.
 LONG_WORD = 48
 #: Distinct words that a task remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 NO_RANK = 1 << 30
 
 

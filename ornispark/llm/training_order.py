@@ -84,7 +84,7 @@ def in_training_order(sequences: DataFrame, key: int = ORDER_KEY) -> DataFrame:
 
     Reads `sequences` twice, so they should be written or checkpointed before.
     """
-    sizes = sequences.groupBy("part").agg(F.count("*").alias("size"))  # a row for each input partition
+    sizes = sequences.groupBy("part").agg(F.count("*").alias("size"))  # a row for each input partition, so small enough to broadcast
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     count = sizes.agg(F.sum("size")).first()[0] or 0
@@ -93,7 +93,7 @@ def in_training_order(sequences: DataFrame, key: int = ORDER_KEY) -> DataFrame:
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), count, key))
 
-    return sequences.join(offsets, "part").select(slot(F.col("offset") + F.col("number")).alias("slot"), "tokens")
+    return sequences.join(F.broadcast(offsets), "part").select(slot(F.col("offset") + F.col("number")).alias("slot"), "tokens")
 
 
 def fixed_stride_shards(ordered: DataFrame, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
