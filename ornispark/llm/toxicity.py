@@ -157,7 +157,7 @@ class TermFinder:
         result = np.zeros((len(block), 6))
         words, hashes = _words(block)
         distinct, at = np.unique(hashes, return_index=True)
-        if len(self.seen) > 1_000_000:  # only a memory of work done; words are looked up again
+        if len(self.seen) > 400_000:  # only a memory of work done; words are looked up again
             self.seen.clear()
         found = []
         for key, i in zip(distinct.tolist(), at.tolist()):
