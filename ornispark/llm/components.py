@@ -41,7 +41,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the roots; the root is a component's smallest node.
 
-    `links` holds pairs (a, b) with b < a. Each round links neighbours to the smallest
+    `links` holds pairs (a, b) with b < a, written or checkpointed before. Each round links neighbours to the smallest
     of them, first upwards, then downwards, until every node points at its root; the
     number of rounds grows with the logarithm of the longest path. No node's links are
     gathered in one place. Each round is written to the shared checkpoint folder.
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared_dir(links.sparkSession)
     state = None
     while True:
-        links = _star(_star(links, large=True), large=False).checkpoint()
+        links = _star(_star(links, large=True).checkpoint(), large=False).checkpoint()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

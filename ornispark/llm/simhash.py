@@ -127,16 +127,16 @@ def _signed(number: int) -> int:
 
 def _probes(nodes: DataFrame, parts: list[Part]) -> DataFrame:
     """Rows (part, value, probe, fingerprint): each part's own value, and each smaller value within its threshold."""
-    found = []
+    ways = []
     for number, part in enumerate(parts):
         bits = [1 << bit for bit in range(64) if part.mask >> bit & 1]
         flips = [sum(pick) for size in range(part.threshold + 1) for pick in itertools.combinations(bits, size)]
-        own = F.col("fingerprint").bitwiseAND(F.lit(_signed(part.mask)))
-        rows = nodes.select("fingerprint", own.alias("own"), F.explode(F.lit([_signed(flip) for flip in flips])).alias("flip"))
-        value = F.col("own").bitwiseXOR(F.col("flip"))
-        found.append(rows.where((F.col("flip") == 0) | (value < F.col("own")))  # of two values, only the larger probes the other
-                     .select(F.lit(number).alias("part"), value.alias("value"), (F.col("flip") != 0).alias("probe"), "fingerprint"))
-    return functools.reduce(DataFrame.union, found)
+        ways += [F.struct(F.lit(number).alias("part"), F.lit(_signed(part.mask)).cast("long").alias("mask"), F.lit(_signed(flip)).cast("long").alias("flip")) for flip in flips]
+    rows = nodes.select("fingerprint", F.explode(F.array(*ways)).alias("way")).select("fingerprint", "way.*")
+    own = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    value = own.bitwiseXOR(F.col("flip"))
+    return (rows.where((F.col("flip") == 0) | (value < own))  # of two values, only the larger probes the other
+            .select("part", value.alias("value"), (F.col("flip") != 0).alias("probe"), "fingerprint"))
 
 
 def _close_pairs(group: np.ndarray, probe: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +197,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     total = nodes.count()
     sample = nodes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < int(min(1.0, PLAN_SAMPLE / max(1, total)) * 1_000_000)).select("fingerprint")
     parts = plan_parts(sample.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64), total, distance)
-    roots = connected_components(close_links(nodes.select("fingerprint"), parts, distance))
+    roots = connected_components(close_links(nodes.select("fingerprint"), parts, distance).checkpoint())
     named = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("root", "fingerprint"))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return prints.join(named.join(first, "component").select("fingerprint", "component_id", "component"), "fingerprint").select("doc_id", "fingerprint", "component_id", "component")
