@@ -55,7 +55,7 @@ def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def train(texts: pa.Table) -> LanguageModel:
     """Learns n-gram frequencies from rows of (text, lang)."""
-    languages = sorted(set(texts["lang"].to_pylist()))
+    languages = sorted(set(texts["lang"].to_pylist())) or [UNDETERMINED]
     counts = np.full((len(languages), 1 << 16), 0.5)
     for number, language in enumerate(languages):
         own = texts.filter(pa.compute.equal(texts["lang"], language))["text"].combine_chunks()

@@ -96,6 +96,7 @@ def plan_parts(sample: np.ndarray, total: int, distance: int) -> list[Part]:
     The cost counts probes, and candidate pairs as their share in the sample gives them.
     Parts with threshold -1 are not searched.
     """
+    sample = sample if len(sample) > 1 else np.zeros(2, np.uint64)
     bits = ((sample[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)).astype(np.float64)
     plans = []
     for count in range(2, distance + 2):

@@ -186,6 +186,13 @@ class TermFinder:
         return result
 
 
+def _inputs(features: np.ndarray) -> np.ndarray:
+    """The regression's inputs: a misspelled term counts as half an exact one, unless the labels say otherwise."""
+    inputs = features.copy()
+    inputs[:, [0, 3]] += 0.5 * features[:, [1, 4]]
+    return inputs
+
+
 FIELDS = [StructField("score", DoubleType()), StructField("n_terms", LongType()), StructField("n_misspelled", LongType())]
 
 
@@ -196,7 +203,7 @@ def train(sample: pa.Table, counts: dict) -> tuple[dict[str, float], np.ndarray]
     terms = learn_terms(texts, labels) if 0 < labels.sum() < len(labels) else {}
     finder = TermFinder(terms)
     features = np.concatenate([finder.features(block) for block in blocks(texts)]) if len(labels) else np.zeros((0, 6))
-    weights = fit_logistic(features, labels)
+    weights = fit_logistic(_inputs(features), labels)
     weights[-1] += prior_shift(counts, labels)
     return terms, weights
 
@@ -212,7 +219,7 @@ def score_toxicity(docs: DataFrame, terms: dict[str, float], weights: np.ndarray
             finders.append(TermFinder(terms))
         found = finders[0].features(block)
         count = lambda column: pa.array(np.ceil(found[:, column]).astype(np.int64))
-        return [pa.array(sigmoid(found @ weights[:-1] + weights[-1])), count(3), count(4)]
+        return [pa.array(sigmoid(_inputs(found) @ weights[:-1] + weights[-1])), count(3), count(4)]
 
     return map_texts(docs, measure, FIELDS, keep, column)
 
