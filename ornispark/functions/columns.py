@@ -27,7 +27,7 @@ def parse_decimal(text: Column) -> Column:
 
     Blank text, NA, NaN, a decimal comma or any other text is not a number.
     """
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
@@ -42,7 +42,12 @@ def coordinate(text: Column) -> Column:
 
 
 def with_coordinates(df, lat: str = "lat", lon: str = "lon"):
-    """Adds numeric `latitude` and `longitude` parsed from the raw text columns."""
+    """Adds numeric `latitude` and `longitude` parsed from the raw text columns.
+
+    Rows that have both columns already, such as repaired ones, keep them.
+    """
+    if {"latitude", "longitude"} <= set(df.columns):
+        return df
     return df.withColumns({"latitude": coordinate(F.col(lat)), "longitude": coordinate(F.col(lon))})
 
 

@@ -143,7 +143,7 @@ def correction_rule_hits(df: DataFrame, rules: DataFrame, strict: bool = False)
 
 
 def check_rule_hits(stats: DataFrame) -> None:
-    dead = stats.filter(F.col("hit_rows") == 0).select("rule_id").limit(20).collect()
+    dead = stats.filter(F.col("hit_rows") == 0).select("rule_id").collect()
     if dead:
         raise ValueError(f"correction rules matched no row: {[r.rule_id for r in dead]}")
 

@@ -84,7 +84,8 @@ def extract_points(df: DataFrame) -> DataFrame:
     )
     return agg.select(
         point_id().alias("point_id"), site_id().alias("site_id"), *POINT_KEY,
-        F.col("_pos.la").alias("latitude"), F.col("_pos.lo").alias("longitude"),
+        F.when(F.col("_pos.lo").isNotNull(), F.col("_pos.la")).alias("latitude"),  # half a position is none
+        F.when(F.col("_pos.la").isNotNull(), F.col("_pos.lo")).alias("longitude"),
         F.col("_f.habitat").alias("habitat_type"),
         *[F.col(f"_f.{c}").alias(c) for c in factors[1:]],
         F.col("_pos.yr").alias("position_year"), F.col("_f.rid").alias("factor_record_id"),

@@ -144,7 +144,7 @@ def check_single_event(df: DataFrame) -> DataFrame:
 def check_missing_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """(record_id, column_name) where a free-text value is blank instead of null."""
     cols = cols or ["monitors_name", "notes", "comment_weather", "comment_disturbances", "disturbances"]
-    long = _stack(df, ["record_id"], [(c, F.col(c).isNotNull() & (F.trim(F.col(c)) == "")) for c in cols],
+    long = _stack(df, ["record_id"], [(c, ~F.col(c).rlike(r"(?U)\S")) for c in cols],
                   value_col="blank")
     return long.filter(F.col("blank")).select("record_id", "column_name").distinct()
 

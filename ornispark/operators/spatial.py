@@ -460,7 +460,9 @@ def unify_names_within_radius(df: DataFrame, radius_m: float = 100.0, keys: list
     best = pairs.groupBy(*[f"a_{k}" for k in keys]).agg(
         F.min_by(F.col("b_point_name"), F.struct((-F.col("b_year")).alias("ny"), F.col("b_point_name"))).alias(
             "new_point_name"))
-    return best.select(*[F.col(f"a_{k}").alias(k) for k in keys], "new_point_name")
+    near = best.select(*[F.col(f"a_{k}").alias(k) for k in keys], "new_point_name")
+    alone = pts.filter(~geo.valid_latitude(F.col("latitude")))  # no distance to any point, so the name stays
+    return near.unionByName(alone.select(*keys, F.col("point_name").alias("new_point_name")))
 
 
 def point_proximity_clusters(df: DataFrame, radius_m: float = 100.0, keys: list[str] = POINT_KEY,
@@ -530,9 +532,14 @@ def split_moved_points(df: DataFrame, radius_m: float = 100.0, keys: list[str] =
 
 def _letters(i: Column) -> Column:
     """Bijective base-26 letters: 0 -> a, 25 -> z, 26 -> aa, ..."""
-    one = F.char((i % 26) + 97)
-    two = F.concat(F.char(((i - 26) / 26).cast("int") % 26 + 97), F.char(((i - 26) % 26) + 97))
-    return F.when(i < 26, one).otherwise(two)
+    name, shorter = F.lit(None).cast("string"), [0]
+    for size in range(1, 8):  # seven letters name every int
+        shorter.append(shorter[-1] + 26**size)
+    for size in range(7, 0, -1):
+        rest = i.cast("long") - shorter[size - 1]
+        digits = [F.char(F.floor(rest / 26**place) % 26 + 97) for place in reversed(range(size))]
+        name = F.when(i < shorter[size], F.concat(*digits)).otherwise(name)
+    return name
 
 
 # ---------------------------------------------------------------- nearest neighbours
@@ -551,8 +558,7 @@ def nearest_points(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys
     rows = located_rows(df)
     flagged = point_summary(rows, keys, threshold_m).filter(F.col("point_class") == FLAGGED).select(*keys)
     positions = rows.select(*keys, "latitude", "longitude").distinct()
-    queries = _semi_null_safe(positions, flagged, keys).filter(geo.valid_latitude(F.col("latitude")))
-    cands = positions.filter(geo.valid_latitude(F.col("latitude")))
+    queries, cands = _semi_null_safe(positions, flagged, keys), positions
     q = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns]).checkpoint()
     c_all = cands.select(*[F.col(c).alias(f"c_{c}") for c in cands.columns])
     xyz_q = geo.sphere_xyz(F.col("q_latitude"), F.col("q_longitude"))

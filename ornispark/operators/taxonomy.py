@@ -183,7 +183,7 @@ def change_log(changes: DataFrame, old_year: int = 2023, new_year: int = 2024) -
     )
 
 
-def taxon_lineage(crosswalk: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def taxon_lineage(crosswalk: DataFrame) -> DataFrame:
     """All (ancestor, descendant) pairs reachable over change edges, with the least depth.
 
     Breadth-first: each round extends the newest pairs by one edge and keeps
@@ -197,7 +197,7 @@ def taxon_lineage(crosswalk: DataFrame, max_rounds: int = 1000) -> DataFrame:
     seen = edges.withColumn("depth", F.lit(1)).checkpoint()
     frontier = seen
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = frontier.alias("f").join(
             edges.alias("e"),

@@ -32,8 +32,7 @@ class CleaningRun:
 def clean_survey(survey: DataFrame, rules: DataFrame, threshold_m: float = 100.0,
                  precision: float = 1e-4, impute_year: int = 2012) -> CleaningRun:
     repaired = corrections.correct_survey_rows(survey, rules, impute_year=impute_year)
-    rows = repaired.rows.drop("latitude", "longitude")
-    positions = spatial.clean_point_positions(rows, threshold_m)
+    positions = spatial.clean_point_positions(repaired.rows, threshold_m)
     unified = spatial.unify_point_names(positions.rows.drop("point_class"), precision)
     return CleaningRun(
         rows=unified.rows,

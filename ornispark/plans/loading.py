@@ -12,6 +12,7 @@ the tables of one uninterrupted load. Only counts reach the driver.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
@@ -179,7 +180,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, taxa: DataFrame, breedin
     and moves points to their latest position.
 
     Each table's new rows go to their own part folder, written all or nothing;
-    a batch already applied adds nothing. Observation ids are record id plus
+    rows already there add nothing, late rows of a batch are added. Observation ids are record id plus
     occurrence, so a batch loaded twice adds no observation. Campaigns and
     points are merged with the existing rows and replaced atomically, since a
     later year widens a campaign and can move a point.
@@ -187,12 +188,14 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, taxa: DataFrame, breedin
     specs = model_specs(batch, taxa, breeding, year)
     for name, keys in NATURAL_KEYS.items():
         part = f"{name}/batch={batch_name}"
-        if store.table_complete(spark, root, part):
-            continue
         new = specs[name].build()
         if store.table_complete(spark, root, name):
             existing = store.read_table(spark, root, name).select(*keys)
             new = new.join(existing, keys, "left_anti")
+        if store.table_complete(spark, root, part):  # late rows of a batch get a part of their own
+            if new.isEmpty():
+                continue
+            part = f"{part}-{uuid.uuid4().hex[:12]}"
         store.write_table(spark, new, root, part)
     campaigns = M.extract_campaigns(batch)
     if store.table_complete(spark, root, "monitoring_campaign"):

@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from ornispark.operators import monitoring as M
 from ornispark import jobs
 from ornispark.operators import modeling as MD
 from ornispark.operators import sql as refsql
@@ -186,3 +187,16 @@ def test_point_ids_are_stable_and_distinct(spark, small_dir):
            .collect()]
     assert ids[0] != ids[1]
     assert uuid.UUID(ids[0])
+
+
+def test_late_rows_of_a_loaded_year_are_added(spark, small_dir):
+    s, t, b = (read_table(spark, small_dir, n) for n in ("survey_rows", "taxonomy_releases", "breeding_sheet"))
+    s = s.filter("year = 2020")
+    root, late = _scratch(spark, "late"), "crc32(encode(record_id, 'utf-8')) % 4 = 0"
+    for part in (s.filter(f"not {late}"), s.filter(late), s.filter(late)):
+        LD.upsert_batch(spark, part, t, b, root, "2020")
+    expected = M.extract_units(s).select("unit_id")
+    loaded = store.read_table(spark, root, "monitoring_unit").select("unit_id")
+    assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+    records = store.read_table(spark, root, "species_observation")
+    assert records.count() == records.select("observation_id").distinct().count() > 0

@@ -17,6 +17,7 @@ from ornispark.operators import quality as Q
 from ornispark.operators import spatial as S
 from ornispark.operators import taxonomy as TX
 from ornispark.operators import traits as TR
+from ornispark.plans.cleaning import clean_survey
 from ornispark.schema import SURVEY_SCHEMA
 
 RULE_SCHEMA = ("rule_id bigint, unit string, site string, point_name string, years array<int>, near_lat double, "
@@ -258,3 +259,30 @@ def test_radius_names_take_one_hop(spark):
     assert got == {"A": "B", "B": "C", "C": "C"}
     clusters = {r.point_name: (r.cluster_size, r.cluster_first) for r in S.point_proximity_clusters(df).collect()}
     assert clusters == {"A": (3, "A"), "B": (3, "A"), "C": (3, "A")}
+
+
+def test_white_space_of_any_kind_is_trimmed(spark):
+    df = survey(spark, [{"lat": "\t31.5 ", "lon": "35.0\n", "notes": "\t"}])
+    assert C.with_coordinates(df).select("latitude", "longitude").collect() == [(31.5, 35.0)]
+    assert [r.column_name for r in Q.check_missing_text(df).collect()] == ["notes"]
+
+
+def test_repaired_positions_reach_the_cleaned_file(spark):
+    df = survey(spark, [{"lat": "31.0", "lon": "35.0", "year": 2020}])
+    run = clean_survey(df, rules(spark, [{"rule_id": 1, "point_name": "SIT1_N1", "new_lat": 32.5, "new_lon": 35.5}]))
+    assert run.rows.select("latitude", "longitude").collect() == [(32.5, 35.5)]
+
+
+def test_suffix_letters_never_repeat(spark):
+    names = [r[0] for r in spark.range(20000).select(S._letters(F.col("id").cast("int"))).collect()]
+    assert len(set(names)) == 20000 and [names[i] for i in (0, 25, 26, 701, 702)] == ["a", "z", "aa", "zz", "aaa"]
+
+
+def test_half_a_position_is_none(spark):
+    df = survey(spark, [{"lat": "unknown", "lon": "35.0"}])
+    assert M.extract_points(df).select("latitude", "longitude").collect() == [(None, None)]
+
+
+def test_points_beyond_the_poles_keep_their_name(spark):
+    df = survey(spark, [{"point_name": "A", "lat": "95.0", "lon": "35.0"}, {"point_name": "B", "lat": "31.0", "lon": "35.0"}])
+    assert {r.point_name: r.new_point_name for r in S.unify_names_within_radius(df).collect()} == {"A": "A", "B": "B"}
