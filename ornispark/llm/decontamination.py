@@ -29,7 +29,7 @@ WINDOW_WORDS = 10
 #: Benchmark text that one search holds in memory; a larger benchmark is searched in several parts.
 PART_BYTES = 16 << 20
 #: Training text of one index.
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 2 << 20
 
 
 class WaveletTree:
