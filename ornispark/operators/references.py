@@ -34,18 +34,28 @@ class DeleteResult:
     deleted: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _doomed_children(tables, refs, table, doomed_keys, depth=0):
-    """Cascade plan: (table, doomed rows) pairs reached from `table`'s doomed keys."""
+def _doomed_children(tables, refs, keys, table, doomed_keys, above):
+    """Cascade plan: (table, doomed rows) pairs reached from `table`'s doomed keys.
+
+    `above` holds the (table, doomed rows) pairs that led here. Where references form a loop,
+    it is followed until it reaches no further row.
+    """
     out = []
     for r in refs:
         if r.parent != table or r.on_delete != CASCADE:
             continue
-        keys = doomed_keys.select(F.col(r.parent_col).alias("_k")).distinct()
+        parents = doomed_keys.select(F.col(r.parent_col).alias("_k")).distinct()
         child = tables[r.child]
-        doomed = child.join(keys, child[r.child_col] == keys["_k"], "left_semi")
+        doomed = child.join(parents, child[r.child_col] == parents["_k"], "left_semi")
+        earlier = [rows for name, rows in above if name == r.child]
+        if earlier:
+            for rows in earlier:
+                doomed = doomed.join(rows.select(keys[r.child]), keys[r.child], "left_anti")
+            doomed = doomed.checkpoint()
+            if doomed.isEmpty():
+                continue
         out.append((r.child, r.child_col, doomed))
-        if depth < 16:
-            out.extend(_doomed_children(tables, refs, r.child, doomed, depth + 1))
+        out.extend(_doomed_children(tables, refs, keys, r.child, doomed, [*above, (r.child, doomed)]))
     return out
 
 
@@ -60,7 +70,7 @@ def delete_with_references(tables: dict[str, DataFrame], keys: dict[str, str], r
     key = keys[table]
     ids = doomed.select(F.col(key)).distinct()
     targets = tables[table].join(ids, key, "left_semi")
-    plan = [(table, key, targets)] + _doomed_children(tables, refs, table, targets)
+    plan = [(table, key, targets)] + _doomed_children(tables, refs, keys, table, targets, [(table, targets)])
     blockers = None
     for t, _, rows in plan:
         for r in refs:

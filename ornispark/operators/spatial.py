@@ -6,16 +6,12 @@ neighbours), and does one place carry one name (grid-cell name conflicts,
 unification, names within a radius, proximity clusters).
 
 Scale notes:
-- A point's spread is the diameter of its distinct positions. It is not
-  computed from all pairs: one aggregation keeps, per point, the extreme
-  position in each of DIRECTIONS directions (mergeable `max_by`/`min_by`, so
-  a hot point is combined map-side), and the exact geodesic maximum is taken
-  among those at most 2 * DIRECTIONS candidates with higher-order functions.
-  Every hull vertex that is extreme within the sampled directions is kept,
-  so the result is within a factor cos(pi / (2 * DIRECTIONS)) of the exact
-  diameter (0.12 % with 32 directions, directions taken in a local plane with
-  east scaled by cos(latitude)) and exact for points whose positions are all
-  extreme, which covers the usual handful of positions.
+- A point's spread is the diameter of its distinct positions. One aggregation
+  keeps, per point, the extreme position in each of DIRECTIONS directions
+  (mergeable `max_by`/`min_by`, so a hot point is combined map-side). The
+  largest distance among them is a lower bound. Where a point has further
+  positions, those too near its centre to beat the bound are discarded and
+  only the rest, on the rim, are compared.
 - Radius and nearest-neighbour searches are equi-joins on cube cells of
   Earth-centred coordinates: one side is expanded to its 27 neighbouring
   cells, so only nearby pairs are ever formed, with no pole or date-line
@@ -80,6 +76,11 @@ _OFFSET = 1 << 30
 _PACKABLE = 1073.0
 
 
+def _wrapped(lon: Column) -> Column:
+    """The same meridian between -180 and 180 degrees."""
+    return F.when(F.abs(lon) <= 180.0, lon).otherwise(F.pmod(lon + 180.0, F.lit(360.0)) - 180.0)
+
+
 def _micro(x: Column) -> Column:
     return F.rint(x * F.lit(1e6)).cast("bigint")
 
@@ -108,12 +109,8 @@ def _direction_extremes(lat: Column, lon: Column, packed: Column) -> list[Column
     return out
 
 
-def _max_pair_distance(cands: Column) -> Column:
-    """Largest geodesic distance between two packed positions of an array.
-
-    Each candidate is converted to Earth-centred coordinates once; pairs then
-    only compare straight-line distances, and the largest is turned into an arc.
-    """
+def _max_pair_chord(cands: Column) -> Column:
+    """Largest straight-line distance between two packed positions of an array."""
     xyz = F.transform(cands, lambda c: F.struct(*[v.alias(n) for v, n in zip(
         geo.ecef(unpack_latitude(c), unpack_longitude(c)), ("x", "y", "z"))]))
 
@@ -121,7 +118,27 @@ def _max_pair_distance(cands: Column) -> Column:
         return (a["x"] - b["x"]) ** 2 + (a["y"] - b["y"]) ** 2 + (a["z"] - b["z"]) ** 2
 
     longest = F.array_max(F.transform(xyz, lambda a: F.array_max(F.transform(xyz, lambda b: chord2(a, b)))))
-    return geo.chord_to_arc(F.sqrt(longest))
+    return F.sqrt(longest)
+
+
+def _rim_chords(positions: DataFrame, extremes: DataFrame, keys: list[str]) -> DataFrame:
+    """The largest straight-line distance (`_rim`) of points with positions beside their extremes.
+
+    No position is farther from another than its distance to the centre plus the largest such
+    distance, so positions for which that sum stays below the known bound `_chord` are left out.
+    """
+    centre = extremes.filter(~F.col("_bad_lat") & (F.size("_cands") < F.col("position_count"))).select(
+        *keys, "_chord", "_x", "_y", "_z")
+    x, y, z = geo.ecef(F.col("latitude"), F.col("longitude"))
+    placed = _join_null_safe(positions.select(*keys, x.alias("px"), y.alias("py"), z.alias("pz")), centre, keys)
+    placed = placed.withColumn("_out", F.sqrt(
+        (F.col("px") - F.col("_x")) ** 2 + (F.col("py") - F.col("_y")) ** 2 + (F.col("pz") - F.col("_z")) ** 2))
+    reach = placed.groupBy(*keys).agg(F.max("_out").alias("_reach"))
+    rim = _join_null_safe(placed, reach, keys).filter(F.col("_out") + F.col("_reach") >= F.col("_chord")).select(
+        *keys, "px", "py", "pz")
+    other = rim.withColumnsRenamed({"px": "qx", "py": "qy", "pz": "qz"})
+    chord2 = (F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2 + (F.col("pz") - F.col("qz")) ** 2
+    return _join_null_safe(rim, other, keys).groupBy(*keys).agg(F.sqrt(F.max(chord2)).alias("_rim"))
 
 
 # Ordering key of the latest position: greatest year, then smallest latitude, then longitude,
@@ -161,23 +178,28 @@ def point_summary(df: DataFrame, keys: list[str] = POINT_KEY, threshold_m: float
     positions = rows.groupBy(*keys, "latitude", "longitude").agg(
         F.count("*").alias("n"), F.max("year").alias("last_year"))
     packable = (F.abs(lat) <= _PACKABLE) & (F.abs(lon) <= _PACKABLE)
-    good = geo.valid_latitude(lat) & packable
-    packed = F.when(good, pack_position(lat, lon))
+    good = geo.valid_latitude(lat)
+    east = _wrapped(lon)
+    packed = F.when(good, pack_position(lat, east))
+    centre = [F.avg(F.when(good, c)).alias(n) for c, n in zip(geo.ecef(lat, lon), ("_x", "_y", "_z"))]
     agg = positions.groupBy(*keys).agg(
         F.count("*").cast("int").alias("position_count"),
         F.sum("n").alias("row_count"),
         F.max(~good).alias("_bad_lat"),
         F.max(F.when(packable, _latest_key(F.col("last_year"), lat, lon))).alias("_latest"),
-        F.array(*_direction_extremes(F.when(good, lat), F.when(good, lon), packed)).alias("_cands"),
-    )
+        F.array(*_direction_extremes(F.when(good, lat), F.when(good, east), packed)).alias("_cands"),
+        *centre,
+    ).withColumn("_cands", F.array_distinct(F.filter("_cands", lambda c: c.isNotNull()))).withColumn(
+        "_chord", _max_pair_chord(F.col("_cands")))
+    rim = _rim_chords(positions, agg, keys)
     years = rows.select(*keys, "year").distinct().groupBy(*keys).agg(
         F.array_sort(F.collect_set("year")).alias("years"))
     # Positions too far out of range to pack (garbage coordinates) are rare; their latest is found apart.
     odd = positions.filter(~packable).groupBy(*keys).agg(
         F.max(F.struct(F.col("last_year").alias("yr"), (-lat).alias("nla"), (-lon).alias("nlo"))).alias("_u"))
-    agg = _join_null_safe(_join_null_safe(agg, years, keys), odd, keys, "left")
+    agg = _join_null_safe(_join_null_safe(_join_null_safe(agg, years, keys), odd, keys, "left"), rim, keys, "left")
     spread = F.when((F.col("position_count") > 1) & ~F.col("_bad_lat"),
-                    _max_pair_distance(F.array_distinct(F.filter(F.col("_cands"), lambda c: c.isNotNull()))))
+                    geo.chord_to_arc(F.greatest("_chord", "_rim")))
     cls = (F.when(F.col("position_count") == 1, F.lit(UNIQUE))
            .when(F.col("_bad_lat") | (F.col("spread_m") > F.lit(threshold_m)), F.lit(FLAGGED))
            .otherwise(F.lit(CORRECTED)))
@@ -189,7 +211,7 @@ def point_summary(df: DataFrame, keys: list[str] = POINT_KEY, threshold_m: float
             .withColumns({"chosen_latitude": F.when(use_odd, -u["nla"]).otherwise(c_lat),
                           "chosen_longitude": F.when(use_odd, -u["nlo"]).otherwise(c_lon),
                           "chosen_year": F.when(use_odd, u["yr"]).otherwise(c_year)})
-            .drop("_bad_lat", "_latest", "_u", "_cands"))
+            .drop("_bad_lat", "_latest", "_u", "_cands", "_chord", "_rim", "_x", "_y", "_z"))
 
 
 def position_spread(df: DataFrame, keys: list[str] = POINT_KEY) -> DataFrame:
@@ -465,8 +487,7 @@ def unify_names_within_radius(df: DataFrame, radius_m: float = 100.0, keys: list
     return near.unionByName(alone.select(*keys, F.col("point_name").alias("new_point_name")))
 
 
-def point_proximity_clusters(df: DataFrame, radius_m: float = 100.0, keys: list[str] = POINT_KEY,
-                             max_rounds: int = 10000) -> DataFrame:
+def point_proximity_clusters(df: DataFrame, radius_m: float = 100.0, keys: list[str] = POINT_KEY) -> DataFrame:
     """Connected groups of points linked by chains of neighbours within the radius.
 
     Components come from min-label propagation over the link edges; each round
@@ -477,7 +498,7 @@ def point_proximity_clusters(df: DataFrame, radius_m: float = 100.0, keys: list[
     edges = pairs.select(F.col("a_node").alias("src"), F.col("b_node").alias("dst")).filter(
         F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = pts.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         incoming = edges.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src").groupBy(
             F.col("dst").alias("node")).agg(F.min("l").alias("nl"))
         nxt = labels.join(incoming, "node", "left").select(

@@ -14,42 +14,43 @@ from pyspark.sql import types as T
 
 from ornispark.functions.columns import blank_to_null
 from ornispark.schema import SURVEY_SCHEMA
+from ornispark.sources import model_store as store
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = SURVEY_SCHEMA,
              encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
-    """(rows in the declared schema, rejected rows with their line text) of headed CSV files.
+    """(rows in the declared schema, rejected rows) of headed CSV files.
 
-    Files are read as text by position (a byte-order mark before the header
-    is harmless, since the header line is skipped), then each column is
-    converted to its declared type. A row where a non-empty value does not
-    convert is rejected whole, with its fields written back as a CSV line.
+    Columns are read by position, so a byte-order mark before the header is
+    harmless. A line with a value that does not convert, or with too few or too
+    many fields, is rejected whole: `line` holds its text as written. Quoted line
+    breaks are allowed, so one task reads a whole file; deliver large surveys as
+    many files. Charsets other than Unicode, Latin-1 and ASCII, such as
+    windows-1255, need `spark.sql.legacy.javaCharsets` set to true.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(text_schema)
+    raw = (spark.read.schema(T.StructType([*schema.fields, T.StructField("_line", T.StringType())]))
            .option("header", True).option("multiLine", True).option("escape", '"')
            .option("encoding", encoding).option("enforceSchema", True)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
-    typed, failed = [], []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            typed.append(blank_to_null(c).alias(f.name))
-            continue
-        v = c.try_cast(f.dataType)
-        typed.append(v.alias(f.name))
-        failed.append(c.isNotNull() & v.isNull())
-    bad_row = F.lit(False)
-    for cond in failed:
-        bad_row = bad_row | cond
-    marked = raw.withColumn("_bad", bad_row)
-    good = marked.filter(~F.col("_bad")).select(*typed)
-    bad = marked.filter(F.col("_bad")).select(
-        "record_id", F.to_csv(F.struct(*[F.col(f.name) for f in schema.fields])).alias("line"))
-    return good, bad
+    # Spark only converts the columns that a query uses. This condition, always true, uses them all, so
+    # that a line is judged by every value, whichever columns are selected later.
+    raw = raw.filter(F.hash(*[f.name for f in schema.fields]) >= -(1 << 31))
+    good = raw.filter(F.col("_line").isNull()).select(*[
+        blank_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
+    return good, raw.filter(F.col("_line").isNotNull()).select(schema.fields[0].name, F.col("_line").alias("line"))
+
+
+def ingest_csv(spark: SparkSession, path: str, root: str, encoding: str = "UTF-8") -> DataFrame:
+    """Writes the rows of survey files and, as `rejected_lines`, what could not be read; returns the rows."""
+    rows, rejects = read_csv(spark, path, encoding=encoding)
+    store.write_table(spark, rejects, root, "rejected_lines")
+    store.write_table(spark, rows, root, "survey_rows")
+    return store.read_table(spark, root, "survey_rows")
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:

@@ -4,11 +4,17 @@ Each table is written to a staging folder beside its final place and then
 renamed into place with the Hadoop file system of the target, so a reader
 never sees a half-written table and a stopped load can be restarted: tables
 whose final folder exists are complete and are skipped, and stale staging
-folders left by a stopped writer are ignored and replaced.
+folders left by a stopped writer are ignored. The target needs folder renames
+that happen at once, as on HDFS; plain object stores copy file by file.
+
+Replacing a table moves its old content to `_retired`, where it stays until
+someone removes it. If a writer stopped before the new content was in place,
+the next look at the table moves the old content back.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +37,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def table_complete(spark: SparkSession, root: str, table: str) -> bool:
     """A table is complete when its final folder exists (it only appears by rename after a full write)."""
-    return exists(spark, table_path(root, table))
+    return exists(spark, table_path(root, table)) or _restore(spark, root, table)
+
+
+def _retired_folder(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/_retired/{table}"
+
+
+def _restore(spark: SparkSession, root: str, table: str) -> bool:
+    """Moves a table's last retired content back into place; False if it has none."""
+    fs, folder = _fs(spark, _retired_folder(root, table))
+    if not fs.exists(folder):
+        return False
+    versions = [status.getPath() for status in fs.listStatus(folder) if status.getPath().getName().startswith("until-")]
+    if not versions:
+        return False
+    _, final = _fs(spark, table_path(root, table))
+    return bool(fs.rename(max(versions, key=lambda path: path.getName()), final))
 
 
 def stage_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> str:
@@ -64,24 +86,20 @@ def commit_table(spark: SparkSession, staging: str, root: str, table: str) -> st
 
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str, table: str) -> str:
-    """Replaces a table's content atomically; `df` must not read the table being replaced lazily."""
+    """Replaces a table's content; a stop at any moment leaves the old or the new content whole."""
     final = table_path(root, table)
     staging = f"{root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     fs, dst = _fs(spark, final)
     _, src = _fs(spark, staging)
-    retired = None
     if fs.exists(dst):
-        retired = f"{root.rstrip('/')}/_retired/{table}-{uuid.uuid4().hex}"
-        _, old = _fs(spark, retired)
+        _, old = _fs(spark, f"{_retired_folder(root, table)}/until-{time.time_ns():020d}")
         fs.mkdirs(old.getParent())
         if not fs.rename(dst, old):
             raise RuntimeError(f"could not retire {final}")
+    fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not move {staging} to {final}")
-    if retired is not None:
-        _, old = _fs(spark, retired)
-        fs.delete(old, True)
     return final
 
 

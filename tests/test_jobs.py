@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ornispark.operators import monitoring as M
 from ornispark import jobs
@@ -110,7 +111,55 @@ def test_csv_rejects_keep_line_text(spark):
     with open(os.path.join(path, "bad.csv"), "w", encoding="utf-8") as fh:
         fh.write("﻿" + header + "\n" + ",".join(values) + "\n")
     good, bad = CSV.read_csv(spark, path)
-    assert good.count() == 0 and "twenty" in bad.first().line
+    assert good.count() == 0 and bad.first().line == ",".join(values)
+
+
+def test_csv_lines_of_the_wrong_length_are_rejected(spark):
+    path = _scratch(spark, "csv-length")
+    os.makedirs(path)
+    size = len(SURVEY_SCHEMA.fields)
+    lines = [",".join([name] + [""] * (fields - 1)) for name, fields in [("R1", size), ("R2", size - 3), ("R3", size + 1)]]
+    with open(os.path.join(path, "lines.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join([",".join(f.name for f in SURVEY_SCHEMA.fields), *lines]) + "\n")
+    rows = CSV.ingest_csv(spark, path, os.path.join(path, "out"))
+    assert [r.record_id for r in rows.collect()] == ["R1"]
+    rejected = store.read_table(spark, os.path.join(path, "out"), "rejected_lines")
+    assert {r.line for r in rejected.collect()} == set(lines[1:])
+
+
+def test_csv_in_a_hebrew_code_page(spark):
+    path = _scratch(spark, "csv-hebrew")
+    os.makedirs(path)
+    with open(os.path.join(path, "names.csv"), "w", encoding="windows-1255") as fh:
+        fh.write("code,heb_name\nhoopoe,דוכיפת\n")
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    try:
+        good, bad = CSV.read_csv(spark, path, StructType.fromDDL("code string, heb_name string"), "windows-1255")
+        assert good.first().heb_name == "דוכיפת" and bad.isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.legacy.javaCharsets")
+
+
+def test_mended_record_is_appended_after_quarantine(spark):
+    names = [f.name for f in SURVEY_SCHEMA.fields]
+    uploads, root = _scratch(spark, "mended"), _scratch(spark, "mended-out")
+    for n, lat in enumerate(["unknown", "31.5", "31.5"]):  # made-up record: faulty, mended, sent again
+        row = {"record_id": "R1", "unit": "U", "site": "S", "point_name": "P", "year": 2020, "lat": lat, "lon": "35.0"}
+        spark.createDataFrame([tuple(row.get(c) for c in names)], SURVEY_SCHEMA).write.parquet(os.path.join(uploads, f"part{n}"))
+        out = U.ingest_uploads(spark, os.path.join(uploads, "*"), root)
+        assert out.count() == min(n, 1)
+    assert U.quarantined(spark, root).count() == 1
+
+
+def test_table_survives_a_stop_while_it_is_replaced(spark):
+    root = _scratch(spark, "replace")
+    store.write_table(spark, spark.range(3), root, "t")
+    store.replace_table(spark, spark.range(5), root, "t")
+    assert store.read_table(spark, root, "t").count() == 5
+    fs, final = store._fs(spark, store.table_path(root, "t"))
+    _, aside = store._fs(spark, f"{root}/_retired/t/until-{'9' * 20}")
+    fs.rename(final, aside)  # as a writer leaves it that stops before the new content is in place
+    assert store.table_complete(spark, root, "t") and store.read_table(spark, root, "t").count() == 5
 
 
 def test_approximate_richness_within_five_percent(spark, small_dir):

@@ -5,6 +5,9 @@ All survey rows, names and positions below are made up for the tests.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,11 +17,14 @@ from ornispark.operators import analytics as A
 from ornispark.operators import corrections as K
 from ornispark.operators import monitoring as M
 from ornispark.operators import quality as Q
+from ornispark.operators import references as R
 from ornispark.operators import spatial as S
 from ornispark.operators import taxonomy as TX
 from ornispark.operators import traits as TR
 from ornispark.plans.cleaning import clean_survey
-from ornispark.schema import SURVEY_SCHEMA
+from ornispark.schema import SURVEY_SCHEMA, WGS84_A, WGS84_F
+
+E2 = WGS84_F * (2 - WGS84_F)
 
 RULE_SCHEMA = ("rule_id bigint, unit string, site string, point_name string, years array<int>, near_lat double, "
                "near_lon double, tolerance double, date_contains string, "
@@ -86,16 +92,23 @@ def test_two_positions_either_side_of_latest_are_flagged(spark):
     assert S.point_summary(df).first().point_class == "flagged"
 
 
-def test_spread_reduction_equals_all_pairs_for_many_positions(spark):
-    rows = [{"lat": f"{31.0 + (i * 37 % 101) * 1e-6:.6f}", "lon": f"{35.0 + (i * 53 % 97) * 1e-6:.6f}",
-             "year": 2012 + i % 7} for i in range(400)]
+@pytest.mark.parametrize("lat, lon", [(31.0, 35.0), (60.0, 170.0), (-72.0, 3500.0)])
+def test_spread_equals_all_pairs_for_many_positions(spark, lat, lon):
+    rows = [{"lat": f"{lat + math.sin(i) * (1 + i % 7) * 1e-4:.6f}", "lon": f"{lon + math.cos(i) * (1 + i % 7) * 2e-4:.6f}",
+             "year": 2012 + i % 7} for i in range(3000)]
     df = survey(spark, rows)
-    got = S.point_summary(df).first().spread_m
-    pos = C.with_coordinates(df).select("latitude", "longitude").distinct()
-    a = pos.select(F.col("latitude").alias("a1"), F.col("longitude").alias("a2"))
-    b = pos.select(F.col("latitude").alias("b1"), F.col("longitude").alias("b2"))
-    exact = a.crossJoin(b).agg(F.max(geo.geodesic_m(F.col("a1"), F.col("a2"), F.col("b1"), F.col("b2")))).first()[0]
-    assert abs(got - exact) <= exact * 5e-4
+    got = S.point_summary(df).first()
+    pos = np.array(C.with_coordinates(df).select("latitude", "longitude").distinct().collect())
+    phi, lam = np.radians(pos[:, 0]), np.radians(pos[:, 1])
+    n = WGS84_A / np.sqrt(1 - E2 * np.sin(phi) ** 2)
+    xyz = np.column_stack([n * np.cos(phi) * np.cos(lam), n * np.cos(phi) * np.sin(lam), n * (1 - E2) * np.sin(phi)])
+    exact = max(np.sqrt(((xyz - p) ** 2).sum(axis=1)).max() for p in xyz)
+    assert got.position_count == len(pos) and abs(got.spread_m - exact) < 1e-4
+
+
+def test_far_out_longitude_is_not_a_fault_of_latitude(spark):
+    got = S.point_summary(survey(spark, [{"lat": "31.0", "lon": "3500.0"}, {"lat": "31.0", "lon": "3500.00001"}])).first()
+    assert got.point_class == "auto_corrected" and 0.9 < got.spread_m < 1.0
 
 
 def test_flagged_point_keeps_only_unlocated_rows(spark):
@@ -286,3 +299,34 @@ def test_half_a_position_is_none(spark):
 def test_points_beyond_the_poles_keep_their_name(spark):
     df = survey(spark, [{"point_name": "A", "lat": "95.0", "lon": "35.0"}, {"point_name": "B", "lat": "31.0", "lon": "35.0"}])
     assert {r.point_name: r.new_point_name for r in S.unify_names_within_radius(df).collect()} == {"A": "A", "B": "B"}
+
+
+def _linked_tables(spark):
+    return {"unit": spark.createDataFrame([(1,), (2,)], "unit_id int"),
+            "site": spark.createDataFrame([(10, 1, None), (11, 2, 10), (12, 2, 11), (13, 2, None)],
+                                          "site_id int, unit_id int, moved_from int"),
+            "note": spark.createDataFrame([(100, 12), (101, 13)], "note_id int, site_id int")}
+
+
+KEYS = {"unit": "unit_id", "site": "site_id", "note": "note_id"}
+
+
+@pytest.mark.parametrize("action, notes", [(R.CASCADE, {(101, 13)}), (R.SET_NULL, {(100, None), (101, 13)})])
+def test_delete_follows_references_of_any_depth(spark, action, notes):
+    tables = _linked_tables(spark)
+    refs = [R.Reference("site", "unit_id", "unit", "unit_id", R.CASCADE),
+            R.Reference("site", "moved_from", "site", "site_id", R.CASCADE),
+            R.Reference("note", "site_id", "site", "site_id", action)]
+    left = R.delete_with_references(tables, KEYS, refs, "unit", tables["unit"].filter("unit_id = 1")).tables
+    assert [r.unit_id for r in left["unit"].collect()] == [2]
+    assert [r.site_id for r in left["site"].collect()] == [13]
+    assert {tuple(r) for r in left["note"].select("note_id", "site_id").collect()} == notes
+
+
+def test_restricted_delete_changes_nothing_and_names_the_blockers(spark):
+    tables = _linked_tables(spark)
+    refs = [R.Reference("site", "unit_id", "unit", "unit_id", R.CASCADE),
+            R.Reference("note", "site_id", "site", "site_id", R.RESTRICT)]
+    result = R.delete_with_references(tables, KEYS, refs, "unit", tables["unit"].filter("unit_id = 2"))
+    assert result.tables["site"].count() == 4
+    assert {r.value for r in result.blockers.collect()} == {"12", "13"}
