@@ -31,6 +31,8 @@ HARMLESS_PATH = r"(?i)(test|example|sample|fixture|doc|vendor)"
 #: Documents whose candidates are labelled for training, and common words that count as the dictionary.
 TRAINING_DOCUMENTS = 20_000
 DICTIONARY_WORDS = 200
+#: Tasks that share the measuring of the training documents, which the limit puts into one.
+SAMPLE_TASKS = 32
 FEATURES = ["length", "transitions", "digits", "variety", "dictionary", "harmless_path", "credential_name", "harmless_words", "quoted"]
 REPLACEMENT = "<secret>"
 
@@ -106,7 +108,8 @@ def forest_vote(model: RandomForestClassificationModel | None) -> Callable[[Colu
 def learned_scan(docs: DataFrame) -> tuple[list[str], Callable[[Column], Column]]:
     """A dictionary and a forest learned from the candidates of a bounded sample of documents."""
     share = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * TRAINING_DOCUMENTS)
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
+    sample = docs.where(chosen).limit(2 * TRAINING_DOCUMENTS).repartition(SAMPLE_TASKS)
     dictionary = common_words(sample)
     findings = sample.select(F.explode(candidates(docs, dictionary)).alias("finding")).select("finding.*")
     return dictionary, forest_vote(train_forest(labelled_findings(findings)))

@@ -186,14 +186,15 @@ def close_links(nodes: DataFrame, parts: list[Part], distance: int, block_rows:
     return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """(doc_id, fingerprint, component_id, component) for every document.
+def near_duplicates(docs: DataFrame, keep: list[str] | None = None, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """(doc_id, columns `keep`, fingerprint, component_id, component) for every document.
 
     `component_id` is the smallest id reachable over fingerprints within the distance;
     `component` the smallest such fingerprint, which also names components without ids.
     """
     shared_dir(docs.sparkSession)
-    prints = fingerprints(docs, ["doc_id"], shingle_words=shingle_words).select("row.doc_id", "fingerprint").checkpoint()
+    keep = ["doc_id", *(keep or [])]
+    prints = fingerprints(docs, keep, shingle_words=shingle_words).select("row.*", "fingerprint").checkpoint()
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     total = nodes.count()
     sample = nodes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < int(min(1.0, PLAN_SAMPLE / max(1, total)) * 1_000_000)).select("fingerprint")
@@ -201,21 +202,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     roots = connected_components(close_links(nodes.select("fingerprint"), parts, distance).checkpoint())
     named = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("root", "fingerprint"))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(first, "component").select("fingerprint", "component_id", "component"), "fingerprint").select("doc_id", "fingerprint", "component_id", "component")
+    return prints.join(named.join(first, "component").select("fingerprint", "component_id", "component"), "fingerprint").select(*keep, "fingerprint", "component_id", "component")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with all columns.
 
-    Of rows that repeat that id one is kept; of a group without ids, any one document.
+    Different texts under one id are different documents. Rows without an id come last in
+    their group. Rows that repeat both id and text are one document.
     """
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = (fingerprints(docs.where(F.col("doc_id").isNull()))
-                .join(found.where(F.col("component_id").isNull()).select("fingerprint", "component").distinct(), "fingerprint")
-                .dropDuplicates(["component"]).select("row.*"))
-    return named.unionByName(nameless)
+    key = F.struct(F.xxhash64("doc_id", "text").alias("hash"), F.hash("doc_id", "text").alias("check"))
+    found = near_duplicates(docs.select("doc_id", "text", key.alias("key")), ["key"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key"))
+    kept = found.groupBy("component").agg(first.alias("first")).select("first.key")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).dropDuplicates(["key"])
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

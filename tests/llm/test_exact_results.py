@@ -73,6 +73,12 @@ def test_fingerprints_and_components(spark, write_tables):
     assert {i: r["component_id"] for i, r in found.items()} == {5: 3, 3: 3, 9: 3, 4: 4, 7: 7, 8: 7}
 
 
+def test_one_document_of_each_group_stays(spark, write_tables):
+    texts = [(5, prose(1)), (3, prose(1)), (3, prose(2)), (3, prose(2)), (None, prose(2)), (None, prose(3)), (None, prose(3)), (8, None), (7, "")]
+    kept = simhash.keep_one_of_each(spark.read.parquet(write_tables(texts) + "/documents.parquet"))
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(3, prose(1)), (3, prose(2)), (None, prose(3)), (7, "")], key=str)
+
+
 def test_unequal_thresholds_and_cut_buckets_lose_no_link(spark):
     pick, values = random.Random(4), set()
     for _ in range(60):
