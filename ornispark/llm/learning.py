@@ -28,18 +28,24 @@ def sample_classes(labelled: DataFrame, label: str, per_class: int, key: str = "
     return labelled.where(F.pmod(F.xxhash64(F.col(key)), F.lit(parts)) < share), counts
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, divisor: int, remainder: int) -> tuple[pa.Table, dict]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, divisor: int, remainder: int,
+                   passage_chars: int | None = None) -> tuple[pa.Table, dict]:
     """Texts with a 0/1 label for training, none of them held out, and how many labels each class has.
 
     The sample holds about `per_class` documents of each class, so it can be
     gathered on the driver whatever the size of the corpus. Of repeated ids one
-    text is taken; of contradicting labels the larger.
+    text is taken; of contradicting labels the larger. With `passage_chars`, a longer
+    text gives one passage of that length, from anywhere in it.
     """
     known = (labels.where(F.col(label).isin(0, 1) & (id_remainder("doc_id", divisor) != remainder))
              .groupBy("doc_id").agg(F.max(label).alias("label")))
     chosen, counts = sample_classes(known, "label", per_class)
-    texts = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-             .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("text", "label"))
+    text = F.col("text")
+    if passage_chars is not None:
+        start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.char_length("text") - passage_chars + 1)) + 1
+        text = F.substring(text, start.cast("int"), F.lit(passage_chars))
+    texts = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+             .select("doc_id", text.alias("text"), "label").dropDuplicates(["doc_id"]).select("text", "label"))
     return texts.toArrow(), counts
 
 

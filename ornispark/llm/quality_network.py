@@ -28,6 +28,8 @@ WIDTH = 4
 CELL_BYTES = 128
 #: Labelled documents of each class that the network is trained on.
 TRAINING_TEXTS = 5000
+#: Of longer training documents, a passage of this length is gathered, so that the driver's memory has a bound.
+PASSAGE_CHARS = 32_768
 KEEP_FROM = 0.3
 
 
@@ -65,7 +67,7 @@ def _excerpts(texts: list[bytes], share: float, random: np.random.Generator) ->
     return cut
 
 
-def train(texts: list[bytes], labels: np.ndarray, filters: int = 16, units: int = 16, steps: int = 1500, batch: int = 64, chunks: int = 4, seed: int = 3) -> Network:
+def train(texts: pa.ChunkedArray, labels: np.ndarray, filters: int = 16, units: int = 16, steps: int = 1500, batch: int = 64, chunks: int = 4, seed: int = 3) -> Network:
     """Fits the network by gradient descent; each step reads random chunks and short excerpts of random documents."""
     random = np.random.default_rng(seed)
     weights = [random.normal(0, 0.3, (WIDTH, 256, filters)), random.normal(0, filters**-0.5, (filters, units)), np.zeros(units), random.normal(0, units**-0.5, units), np.zeros(1)]
@@ -74,7 +76,7 @@ def train(texts: list[bytes], labels: np.ndarray, filters: int = 16, units: int
     size = 2 * CELL_BYTES
     for step in range(1, steps + 1):
         pick = random.integers(0, len(texts), batch)
-        data = _chunks(_excerpts([texts[i] for i in pick], 0.2, random), chunks, random).reshape(batch * chunks, -1)
+        data = _chunks(_excerpts([texts[i].as_buffer().to_pybytes() for i in pick.tolist()], 0.2, random), chunks, random).reshape(batch * chunks, -1)
         bank, hidden, hidden_bias, out, bias = weights
         response = sum(bank[k][data[:, k:k + size]] for k in range(WIDTH))
         place = response.argmax(axis=1)
@@ -159,12 +161,12 @@ def learned_network(docs: DataFrame, labels: DataFrame) -> Network:
 
     Without labels of both kinds every text scores their share.
     """
-    sample, counts = labelled_texts(docs, labels, "quality", TRAINING_TEXTS, 5, 0)
+    sample, counts = labelled_texts(docs, labels, "quality", TRAINING_TEXTS, 5, 0, PASSAGE_CHARS)
     targets = sample["label"].to_numpy()
     if len(set(targets.tolist())) < 2:
         zeros = [np.zeros(shape, np.float32) for shape in ((WIDTH, 256, 1), (1, 1), 1, 1)]
         return Network(*zeros, np.array([prior_shift(counts, np.zeros(0))], np.float32))
-    network = train([text.as_buffer().to_pybytes() for text in sample["text"]], targets)
+    network = train(sample["text"], targets)
     network.bias = network.bias + np.float32(prior_shift(counts, targets))
     return network
 

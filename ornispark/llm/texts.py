@@ -136,6 +136,7 @@ _powers_made: list[np.ndarray] = []
 def _powers(size: int) -> list[np.ndarray]:
     """At least `size` powers of an odd number and of its inverse, modulo 2^64."""
     if not _powers_made or len(_powers_made[0]) < size:
+        size = max(size, min(2 * len(_powers_made[0]), BLOCK_BYTES + 1) if _powers_made else 0)  # grows in few steps
         _powers_made.clear()
         for base in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)):
             powers = np.full(size, base, np.uint64)
@@ -153,7 +154,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes; equal bytes have equal hashes in every block."""
-    powers, inverses = _powers(max(BLOCK_BYTES, len(data) + 1))
+    powers, inverses = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
     lengths = (ends - starts).astype(np.uint64)
