@@ -7,7 +7,8 @@ before it. A random forest trained on labelled findings decides. Its trees are a
 column expressions, so texts are never reshuffled.
 
 Null and empty texts have no findings. Null paths count as unremarkable. Without labelled
-findings of both kinds, every candidate that follows a credential's name is reported.
+findings of both kinds there is no forest: the labels' own rules decide, and of the
+candidates they leave open those that follow a credential's name are reported.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ornispark.llm.learning import sample_classes
 from ornispark.llm.matching import matches
 from ornispark.sources.tables import read_table
 
@@ -28,10 +30,11 @@ CREDENTIAL_NAME = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key
 KNOWN_PREFIX = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|sk_live_|xox[abp]-|eyJ|AIza)"
 HARMLESS_WORDS = r"(?i)(example|sample|dummy|placeholder|sha1|sha256|md5|checksum|commit|digest|uuid|isbn|version)\W*$"
 HARMLESS_PATH = r"(?i)(test|example|sample|fixture|doc|vendor)"
-#: Documents whose candidates are labelled for training, and common words that count as the dictionary.
-TRAINING_DOCUMENTS = 20_000
+#: Documents whose words are counted, and common words that count as the dictionary.
+DICTIONARY_DOCUMENTS = 20_000
 DICTIONARY_WORDS = 200
-#: Tasks that share the measuring of the training documents, which the limit puts into one.
+#: Labelled findings of each class that the forest learns from, and tasks that share them.
+TRAINING_FINDINGS = 10_000
 SAMPLE_TASKS = 32
 FEATURES = ["length", "transitions", "digits", "variety", "dictionary", "harmless_path", "credential_name", "harmless_words", "quoted"]
 REPLACEMENT = "<secret>"
@@ -64,13 +67,13 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> Column:
     return F.transform(matches(F.col("text"), CANDIDATE), lambda match: measured(match, path, dictionary))
 
 
-def labelled_findings(findings: DataFrame) -> DataFrame:
-    """Labels findings that rules can decide: 1 for values of known formats and random values assigned to a
-    credential's name, 0 for numbers, repetitive or word-like values and those that a harmless word precedes."""
-    random = (F.col("transitions") > 0.1) & (F.col("variety") > 0.15) & (F.col("dictionary") < 0.4)
-    secret = (F.col("harmless_words") == 0) & random & ((F.col("credential_name") == 1) | F.col("value").rlike(KNOWN_PREFIX))
-    harmless = (F.col("harmless_words") == 1) | ~random
-    return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where(F.col("label").isNotNull())
+def rule_label(finding: Column) -> Column:
+    """The label of a finding that rules can decide, else null: 1 for values of known formats and random values assigned
+    to a credential's name, 0 for numbers, repetitive or word-like values and those that a harmless word precedes."""
+    random = (finding["transitions"] > 0.1) & (finding["variety"] > 0.15) & (finding["dictionary"] < 0.4)
+    secret = (finding["harmless_words"] == 0) & random & ((finding["credential_name"] == 1) | finding["value"].rlike(KNOWN_PREFIX))
+    harmless = (finding["harmless_words"] == 1) | ~random
+    return F.when(secret, 1.0).when(harmless, 0.0)
 
 
 def train_forest(labelled: DataFrame, trees: int = 15, depth: int = 5) -> RandomForestClassificationModel | None:
@@ -87,7 +90,7 @@ def train_forest(labelled: DataFrame, trees: int = 15, depth: int = 5) -> Random
 def forest_vote(model: RandomForestClassificationModel | None) -> Callable[[Column], Column]:
     """The trees' mean probability of a secret, as an expression over a measured candidate."""
     if model is None:
-        return lambda finding: finding["credential_name"]
+        return lambda finding: F.coalesce(rule_label(finding), finding["credential_name"])
 
     def rules(node) -> tuple:
         if node.numDescendants() == 0:
@@ -105,14 +108,24 @@ def forest_vote(model: RandomForestClassificationModel | None) -> Callable[[Colu
     return lambda finding: sum((expression(tree, finding) for tree in trees), F.lit(0.0)) / len(trees)
 
 
+def learned_forest(docs: DataFrame, dictionary: list[str], per_class: int = TRAINING_FINDINGS) -> RandomForestClassificationModel | None:
+    """A forest from about `per_class` findings of each class, out of the labelled findings of all documents."""
+    findings = docs.select("doc_id", F.explode(candidates(docs, dictionary)).alias("finding"))
+    labelled = findings.select(F.xxhash64("doc_id", "finding.start", "finding.value").alias("key"), *[f"finding.{name}" for name in FEATURES], rule_label(F.col("finding")).alias("label"))
+    labelled = labelled.where(F.col("label").isNotNull()).persist()
+    try:
+        chosen, _ = sample_classes(labelled, "label", per_class, "key")
+        return train_forest(chosen.repartition(SAMPLE_TASKS))
+    finally:
+        labelled.unpersist()
+
+
 def learned_scan(docs: DataFrame) -> tuple[list[str], Callable[[Column], Column]]:
-    """A dictionary and a forest learned from the candidates of a bounded sample of documents."""
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
+    """A dictionary, and a forest learned from the labelled findings of all documents."""
+    share = min(1.0, DICTIONARY_DOCUMENTS / max(1, docs.count()))
     chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = docs.where(chosen).limit(2 * TRAINING_DOCUMENTS).repartition(SAMPLE_TASKS)
-    dictionary = common_words(sample)
-    findings = sample.select(F.explode(candidates(docs, dictionary)).alias("finding")).select("finding.*")
-    return dictionary, forest_vote(train_forest(labelled_findings(findings)))
+    dictionary = common_words(docs.where(chosen).limit(2 * DICTIONARY_DOCUMENTS).repartition(SAMPLE_TASKS))
+    return dictionary, forest_vote(learned_forest(docs, dictionary))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
