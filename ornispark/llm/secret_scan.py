@@ -47,9 +47,9 @@ HARMLESS_PATH = r"(?i)(test|example|sample|fixture|doc|vendor)"
 #: Placeholders, addresses and dates; and, without quotes, program code that fetches a value.
 REFERENCE = r"^(\$|\{\{|%\w+%|<)|^\w+://[^@]*$|^\d{4}-\d\d-\d\d"
 CODE = r"^[A-Za-z_][\w.]*[(\[]|^(self|this|os|process|config|settings|env|args|request|options)\."
-#: Documents whose words are counted, and common words that count as the dictionary.
-DICTIONARY_DOCUMENTS = 20_000
-DICTIONARY_WORDS = 200
+#: The most frequent words of all documents that count as the dictionary. More would add words that are rare in any
+#: identifier, and lengthen the pattern that every candidate is compared with.
+DICTIONARY_WORDS = 2_000
 #: Labelled findings of each class and kind that the forest learns from, and tasks that share them.
 TRAINING_FINDINGS = 5_000
 SAMPLE_TASKS = 32
@@ -59,12 +59,20 @@ REPLACEMENT = "<secret>"
 
 
 def common_words(texts: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
-    """The most frequent words of four letters or more, longest first."""
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z])[a-z]{4,12}(?![A-Za-z])"), F.lit(0))).alias("word"))
+    """The most frequent words of four letters or more in all texts, longest first."""
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z])[a-z]{4,12}+(?![A-Za-z])"), F.lit(0))).alias("word"))
     found = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count).collect()
     return sorted((row["word"] for row in found), key=lambda word: (-len(word), word))
 
 
+def any_word(dictionary: list[str]) -> str:
+    """A pattern of all words, by their first letters, so that few are tried at each place."""
+    by_letter: dict[str, list[str]] = {}
+    for word in dictionary:
+        by_letter.setdefault(word[0], []).append(word[1:])
+    return "(?i)" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in sorted(by_letter.items()))
+
+
 def unusual_pairs(dictionary: list[str]) -> str:
     """A pattern that matches before each two letters that stand side by side in no word of the dictionary."""
     following: dict[str, set[str]] = {}
@@ -88,7 +96,7 @@ def measured(match: Column, path: Column, dictionary: list[str]) -> Column:
     """A located candidate with its features."""
     value, size = match["value"], F.char_length(match["value"])
     share = lambda pattern, text=value: F.regexp_count(text, F.lit(pattern)) / size
-    covered = size - F.char_length(F.regexp_replace(value, "(?i)" + "|".join(dictionary), "")) if dictionary else F.lit(0)
+    covered = size - F.char_length(F.regexp_replace(value, any_word(dictionary), "")) if dictionary else F.lit(0)
     flag = lambda condition: F.when(condition, 1.0).otherwise(0.0)
     quoted = match["before"].rlike("[\"'`]$")
     return F.struct(
@@ -179,10 +187,8 @@ def learned_forest(docs: DataFrame, dictionary: list[str], per_kind: int = TRAIN
 
 
 def learned_scan(docs: DataFrame) -> tuple[list[str], Callable[[Column], Column]]:
-    """A dictionary, and a forest learned from the labelled findings of all documents."""
-    share = min(1.0, DICTIONARY_DOCUMENTS / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    dictionary = common_words(docs.where(chosen).limit(2 * DICTIONARY_DOCUMENTS).repartition(SAMPLE_TASKS))
+    """A dictionary of all documents' words, and a forest learned from their labelled findings."""
+    dictionary = common_words(docs)
     return dictionary, forest_vote(learned_forest(docs, dictionary))
 
 
