@@ -5,7 +5,7 @@ results, and takes them together as a bucket. Close vectors share a bucket in so
 with a known probability, so the width, the number of directions and the number of tables
 follow from the wanted recall and from how far apart a sample of the vectors lies.
 
-Most vectors have no partner. To find those that may, buckets only receive a sketch of 128
+Most vectors have no partner. To find those that may, buckets only receive a sketch of 192
 signs of each vector; whole vectors are sent only where two sketches are close or a bucket
 is crowded. There their cosines are computed exactly, in double precision. Pairs aren't
 written: a task returns each vector's number of new partners and one link. Equal vectors are one node,
@@ -39,7 +39,8 @@ RECALL = 0.98
 #: Vectors that the tables are planned on, and random partners in a bucket that cost as much as one more table.
 PLAN_SAMPLE = 2000
 AFFORDED_PARTNERS = 500
-SKETCH_BITS = 128
+SKETCH_BITS = 192
+SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 #: Vectors of a bucket that are compared in one task; a larger bucket is cut.
 BLOCK_ROWS = 4000
 #: Cells of a matrix of cosines that is held at once.
@@ -135,14 +136,14 @@ def pairs_within(starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _maybe_linked(rows: DataFrame, least_cosine: float) -> DataFrame:
     """The nodes with a similar sketch in one of their buckets."""
     share = math.acos(least_cosine) / math.pi
-    most = SKETCH_BITS * share + 4.5 * math.sqrt(SKETCH_BITS * share * (1 - share))
+    most = SKETCH_BITS * share + 4 * math.sqrt(SKETCH_BITS * share * (1 - share))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["bucket"]):
-            one, two = (table[name].to_numpy().view(np.uint64) for name in ("one", "two"))
+            sketch = [table[name].to_numpy().view(np.uint64) for name in SKETCH]
             found = np.zeros(table.num_rows, bool)
             for a, b in pairs_within(starts):
-                close = np.bitwise_count(one[a] ^ one[b]) + np.bitwise_count(two[a] ^ two[b]) <= most
+                close = sum(np.bitwise_count(part[a] ^ part[b]) for part in sketch) <= most
                 found[a[close]] = found[b[close]] = True
             yield pa.RecordBatch.from_arrays([table["node"].combine_chunks().filter(pa.array(found))], names=["node"])
 
@@ -170,9 +171,9 @@ def _close_pairs(rows: np.ndarray, starts: np.ndarray, least_cosine: float) -> t
 def _compared(nodes: DataFrame, length: int, least_cosine: float, block_rows: int) -> DataFrame:
     """(node, links, root): how many vectors a comparison found for a node that no earlier table had found, and a smaller node it is linked to."""
     rows = nodes.select("node", "copies", "embedding", "buckets", F.posexplode("buckets").alias("table", "bucket"))
-    crowded = rows.groupBy("bucket").count().where("count > 1").select("bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
+    crowded = rows.groupBy("bucket").count().where(F.col("count") > block_rows).select("bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    rows = (rows.join(crowded, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = (rows.join(crowded, "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "blocks"))
     group = ["bucket", "i", "j"]
 
@@ -218,12 +219,12 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
             rows = unit(matrix(batch.column("embedding"), length))
             buckets, sketches = tables.buckets(rows), tables.sketches(rows)
             listed = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * tables.count, pa.int32()), pa.array(buckets.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, listed, pa.array(sketches[:, 0].copy()), pa.array(sketches[:, 1].copy())], names=[*batch.schema.names, "buckets", "one", "two"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, listed, *(pa.array(part.copy()) for part in sketches.T)], names=[*batch.schema.names, "buckets", *SKETCH])
 
     entries = distinct.schema["embedding"].dataType.simpleString()
-    nodes = (distinct.mapInArrow(hashed, f"embedding {entries}, copies bigint, first_id bigint, buckets array<bigint>, one bigint, two bigint")
+    nodes = (distinct.mapInArrow(hashed, f"embedding {entries}, copies bigint, first_id bigint, buckets array<bigint>, {', '.join(f'{name} bigint' for name in SKETCH)}")
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    rows = nodes.select("node", "one", "two", F.explode("buckets").alias("bucket"))
+    rows = nodes.select("node", *SKETCH, F.explode("buckets").alias("bucket"))
     crowded = rows.groupBy("bucket").count().where(F.col("count") > block_rows).select("bucket")
     some = _maybe_linked(rows.join(crowded, "bucket", "left_anti"), least_cosine).union(rows.join(crowded, "bucket", "left_semi").select("node")).distinct()
     found = _compared(nodes.join(some, "node", "left_semi"), length, least_cosine, block_rows).checkpoint()
