@@ -28,6 +28,7 @@ from ornispark.sources.tables import read_table
 WINDOW_WORDS = 10
 #: Benchmark text that one search holds in memory; a larger benchmark is searched in several parts.
 PART_BYTES = 16 << 20
+MOST_PARTS = 16
 #: Training text of one index.
 SHARD_BYTES = 2 << 20
 
@@ -192,10 +193,15 @@ def find_windows(hashes: np.ndarray, first: np.ndarray, known: Phrases) -> tuple
 
 
 def benchmark_parts(benchmark: DataFrame, window_words: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> list:
-    """The benchmark's windows as broadcast variables, each of at most about `part_bytes` of benchmark text."""
+    """The benchmark's windows as broadcast variables, each of at most about `part_bytes` of benchmark text.
+
+    All parts stay in memory together, so a benchmark of more than MOST_PARTS parts is refused.
+    """
     context = benchmark.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull())
     count = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    if count > MOST_PARTS:
+        raise ValueError(f"the benchmark holds more than {MOST_PARTS * part_bytes} bytes of text; search for its parts one after the other")
     parts = []
     for part in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).distinct().orderBy("item_id", "text").collect()
@@ -284,8 +290,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return [pa.array(texts, pa.binary()).cast(pa.string())]
 
     others = [name for name in docs.columns if name != "text"]
-    cleaned = map_texts(docs.withColumn("_null_text", F.col("text").isNull()), measure, [StructField("text", StringType())], [*others, "_null_text"], block_bytes=SHARD_BYTES)
-    text = F.when(~F.col("row._null_text"), F.col("text")).alias("text")
+    is_null = max(docs.columns, key=len) + "_is_null"  # longer than any name, so a new one
+    cleaned = map_texts(docs.withColumn(is_null, F.col("text").isNull()), measure, [StructField("text", StringType())], [*others, is_null], block_bytes=SHARD_BYTES)
+    text = F.when(~F.col("row").getField(is_null), F.col("text")).alias("text")
     return cleaned.select(*[text if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
-from ornispark.llm.learning import held_out, id_remainder, sample_classes
+from ornispark.llm.learning import held_out, id_remainder, passage, sample_classes
 from ornispark.llm.texts import TextBlock, blocks, byte_set, map_texts, spans
 from ornispark.sources.tables import read_table
 
@@ -27,6 +27,8 @@ from ornispark.sources.tables import read_table
 LETTERS = byte_set((0x61, 0x7A), (0x80, 0xFF))
 #: Documents of each language that the n-gram frequencies are learned from.
 TRAINING_TEXTS = 1200
+#: Characters that a longer training text gives, from anywhere in it.
+PASSAGE_CHARS = 32_768
 #: Log-likelihood that each further language must add, in multiples of the logarithm of the number of words.
 LANGUAGE_PENALTY = 4.0
 UNDETERMINED = "und"
@@ -150,5 +152,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (id_remainder("doc_id", 4) != 2)).select("doc_id", "lang", "text")
     sample, _ = sample_classes(known, "lang", TRAINING_TEXTS)
-    found = identify(docs, train(sample.dropDuplicates(["doc_id"]).select("text", "lang").toArrow()), keep=["doc_id"])
+    found = identify(docs, train(sample.dropDuplicates(["doc_id"]).select(passage(PASSAGE_CHARS).alias("text"), "lang").toArrow()), keep=["doc_id"])
     return found.select("row.doc_id", held_out("row.doc_id", 4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "languages")

@@ -28,6 +28,12 @@ def sample_classes(labelled: DataFrame, label: str, per_class: int, key: str = "
     return labelled.where(F.pmod(F.xxhash64(F.col(key)), F.lit(parts)) < share), counts
 
 
+def passage(size: int) -> Column:
+    """Up to `size` characters of the column `text`, from a place that the column `doc_id` decides."""
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.char_length("text") - size + 1)) + 1
+    return F.substring("text", start.cast("int"), F.lit(size))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, divisor: int, remainder: int,
                    passage_chars: int | None = None) -> tuple[pa.Table, dict]:
     """Texts with a 0/1 label for training, none of them held out, and how many labels each class has.
@@ -40,10 +46,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     known = (labels.where(F.col(label).isin(0, 1) & (id_remainder("doc_id", divisor) != remainder))
              .groupBy("doc_id").agg(F.max(label).alias("label")))
     chosen, counts = sample_classes(known, "label", per_class)
-    text = F.col("text")
-    if passage_chars is not None:
-        start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.char_length("text") - passage_chars + 1)) + 1
-        text = F.substring(text, start.cast("int"), F.lit(passage_chars))
+    text = F.col("text") if passage_chars is None else passage(passage_chars)
     texts = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
              .select("doc_id", text.alias("text"), "label").dropDuplicates(["doc_id"]).select("text", "label"))
     return texts.toArrow(), counts

@@ -48,7 +48,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", "", r"^(4|5[1-5]|3[47]|6011|65|2[2-7])", r"^(0|1[^8])"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])", r"^\+0"),
     Kind("local_phone", r"(?<![0-9+)(.-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9.-])", "", r"^\(?[2-9]", r"^\(?[01]", False),
-    Kind("hidden_email", r"(?i)\b[a-z0-9._+-]+ ?[\[(]at[\])] ?[a-z0-9-]+(?: ?[\[(]dot[\])] ?[a-z0-9-]+|\.[a-z]{2,})+", "", r"(?i)(com|org|net|edu|de|fr|es)$", r"(?i)example", False),
+    Kind("hidden_email", r"(?i)(?<![a-z0-9._+-])[a-z0-9._+-]++ ?[\[(]at[\])] ?[a-z0-9-]++(?: ?[\[(]dot[\])] ?[a-z0-9-]++|\.[a-z]{2,}+)++", "", r"(?i)(com|org|net|edu|de|fr|es)$", r"(?i)example", False),
     Kind("name", r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señor|Señora|Madame|Monsieur)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?", "",
          r"(?i) (john|mary|anna|james|robert|maria|jean|marie|pierre|hans|peter|jose|carmen|juan|michael|david|sarah|thomas|paul)\b", r"(?i) (president|minister|king|queen)\b", False),
 )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ornispark.llm.learning import sample_classes
-from ornispark.llm.matching import matches
+from ornispark.llm.matching import matches, replace_spans
 from ornispark.sources.tables import read_table
 
 #: Names of credentials, but not words that only begin like one (author, secretary, tokenizer).
@@ -34,8 +34,8 @@ ASSIGNMENT = (r"(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{0,100}?" + NAME
 #: A quoted value ends at its closing quote, any other at white space, a tag, a quote or the next of several assignments.
 QUOTED_VALUE = "|".join(rf"(?<={q})[^{q}\\\r\n]*+(?:\\.[^{q}\\\r\n]*+)*+(?<!{q})(?={q})" for q in "\"'`")
 PLAIN_VALUE = r"[^\s\"'`<&,;][^\s\"'`<&,;]*+(?:(?:[&,;](?![\"']?\w+[\"']?\s*[=:])|<(?![/!A-Za-z])|[\"'`](?=\w))[^\s\"'`<&,;]*+)*+"
-#: Sixteen or more characters of keys, one of them a digit.
-LONG_RUN = r"(?<![A-Za-z0-9+/_~-])(?=[A-Za-z+/_.~-]*+[0-9])(?=[A-Za-z0-9+/_.~-]{16})[A-Za-z0-9+/_~-]++(?:\.[A-Za-z0-9+/_~-]++)*+=*"
+#: Sixteen or more characters of keys, one of the first thousand a digit.
+LONG_RUN = r"(?<![A-Za-z0-9+/_~-])(?=[A-Za-z+/_.~-]{0,1000}+[0-9])(?=[A-Za-z0-9+/_.~-]{16})[A-Za-z0-9+/_~-]++(?:\.[A-Za-z0-9+/_~-]++)*+=*"
 CANDIDATE = f"{ASSIGNMENT}(?:{QUOTED_VALUE}|{PLAIN_VALUE})|{LONG_RUN}"
 #: Shortest value that is taken for a credential, and closing marks that don't belong to a value without quotes.
 LEAST_LENGTH = 4
@@ -205,11 +205,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with each secret's value replaced in `text`; all other texts and columns stay as they are."""
+    """The documents with each secret replaced where it was found in `text`; all other texts and columns stay as they are."""
     found = find_secrets(docs)
-    longest_first = F.array_sort("secrets", lambda a, b: F.char_length(b["value"]) - F.char_length(a["value"]))  # one may contain another
-    clean = F.aggregate(longest_first, F.col("row.text"), lambda text, secret: F.replace(text, secret["value"], F.lit(REPLACEMENT)))
-    text = F.when(F.size("secrets") > 0, clean).otherwise(F.col("row.text"))
+    text = replace_spans(F.col("row.text"), F.col("secrets"), REPLACEMENT)
     return found.select(*[text.alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns])
 
 

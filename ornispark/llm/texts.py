@@ -19,7 +19,9 @@ from pyspark.sql.types import StructField, StructType
 BLOCK_BYTES = 2 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_PRIME, _PRIME_BASE = np.uint64(2**31 - 1), 1_103_515_245
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_SMALL_CODES = np.random.default_rng(8).permutation(np.arange(1, 1024, dtype=np.uint64))[:256]
 
 
 @dataclass
@@ -134,7 +136,7 @@ _powers_made: list[np.ndarray] = []
 
 
 def _powers(size: int) -> list[np.ndarray]:
-    """At least `size` powers of an odd number and of its inverse, modulo 2^64."""
+    """At least `size` powers of a number and of its inverse, first modulo 2^64, then modulo a prime."""
     if not _powers_made or len(_powers_made[0]) < size:
         size = max(size, min(2 * len(_powers_made[0]), BLOCK_BYTES + 1) if _powers_made else 0)  # grows in few steps
         _powers_made.clear()
@@ -142,6 +144,11 @@ def _powers(size: int) -> list[np.ndarray]:
             powers = np.full(size, base, np.uint64)
             powers[0] = 1
             _powers_made.append(np.multiply.accumulate(powers))
+        for base in (_PRIME_BASE, pow(_PRIME_BASE, -1, int(_PRIME))):
+            powers = np.ones(1, np.uint64)
+            while len(powers) < size:
+                powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), int(_PRIME))) % _PRIME])
+            _powers_made.append(powers[:size])
     return _powers_made
 
 
@@ -153,12 +160,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes; equal bytes have equal hashes in every block."""
-    powers, inverses = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
+    """A 64-bit hash of each span's bytes; equal bytes have equal hashes in every block.
+
+    Sums modulo 2^64 alone are equal for some long texts of two letters, whatever the
+    multiplier, so a second sum modulo a prime tells those apart.
+    """
+    powers, inverses, prime_powers, prime_inverses = _powers(len(data) + 1)
+    sums, prime_sums = np.zeros(len(data) + 1, np.uint64), np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
+    np.cumsum(_SMALL_CODES[data] * prime_powers[:len(data)] % _PRIME, out=prime_sums[1:])
+    second = (prime_sums[ends] - prime_sums[starts]) % _PRIME * prime_inverses[starts] % _PRIME
     lengths = (ends - starts).astype(np.uint64)
-    return mixed((sums[ends] - sums[starts]) * inverses[starts] + lengths)
+    return mixed((sums[ends] - sums[starts]) * inverses[starts] + lengths ^ mixed(second))
 
 
 def sums_by_document(values: np.ndarray, first: np.ndarray) -> np.ndarray:

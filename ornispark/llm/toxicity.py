@@ -27,6 +27,8 @@ from ornispark.sources.tables import read_table
 
 #: Labelled documents of each class that the lexicon and the weights are learned from.
 TRAINING_TEXTS = 10_000
+#: Characters that a longer training text gives, from anywhere in it.
+PASSAGE_CHARS = 32_768
 #: Words on each side of a term that tell whether it's quoted.
 WINDOW_WORDS = 6
 QUOTES = "\"“”„«»‹›"
@@ -227,6 +229,6 @@ def score_toxicity(docs: DataFrame, terms: dict[str, float], weights: np.ndarray
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, by a lexicon and weights that never saw the held-out fold."""
     docs = read_table(spark, data_dir, "documents")
-    terms, weights = train(*labelled_texts(docs, read_table(spark, data_dir, "labels"), "toxic", TRAINING_TEXTS, 5, 0))
+    terms, weights = train(*labelled_texts(docs, read_table(spark, data_dir, "labels"), "toxic", TRAINING_TEXTS, 5, 0, PASSAGE_CHARS))
     scored = score_toxicity(docs, terms, weights, keep=["doc_id"])
     return scored.select("row.doc_id", held_out("row.doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_terms", "n_misspelled")
