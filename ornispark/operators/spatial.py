@@ -31,6 +31,7 @@ from ornispark.functions import columns as C
 from ornispark.functions import geo
 from ornispark.functions.ids import stable_id
 from ornispark.schema import MEAN_EARTH_RADIUS_M, POINT_KEY
+from ornispark.sources.tables import shared_dir
 
 DIRECTIONS = 32
 DEFAULT_THRESHOLD_M = 100.0
@@ -121,13 +122,18 @@ def _max_pair_chord(cands: Column) -> Column:
     return F.sqrt(longest)
 
 
+def _has_rim() -> Column:
+    """Whether a point has positions beside its extremes."""
+    return ~F.col("_bad_lat") & (F.size("_cands") < F.col("position_count"))
+
+
 def _rim_chords(positions: DataFrame, extremes: DataFrame, keys: list[str]) -> DataFrame:
     """The largest straight-line distance (`_rim`) of points with positions beside their extremes.
 
     No position is farther from another than its distance to the centre plus the largest such
     distance, so positions for which that sum stays below the known bound `_chord` are left out.
     """
-    centre = extremes.filter(~F.col("_bad_lat") & (F.size("_cands") < F.col("position_count"))).select(
+    centre = extremes.filter(_has_rim()).select(
         *keys, "_chord", "_x", "_y", "_z")
     x, y, z = geo.ecef(F.col("latitude"), F.col("longitude"))
     placed = _join_null_safe(positions.select(*keys, x.alias("px"), y.alias("py"), z.alias("pz")), centre, keys)
@@ -173,10 +179,11 @@ def point_summary(df: DataFrame, keys: list[str] = POINT_KEY, threshold_m: float
     Rows are first reduced to distinct positions; the point level then works on
     fixed-width aggregates only.
     """
-    rows = located_rows(df)
+    shared_dir(df.sparkSession)
     lat, lon = F.col("latitude"), F.col("longitude")
-    positions = rows.groupBy(*keys, "latitude", "longitude").agg(
-        F.count("*").alias("n"), F.max("year").alias("last_year"))
+    # The survey is read once; all that follows starts from its distinct positions.
+    positions = located_rows(df).groupBy(*keys, "latitude", "longitude").agg(
+        F.count("*").alias("n"), F.max("year").alias("last_year"), F.collect_set("year").alias("used")).checkpoint()
     packable = (F.abs(lat) <= _PACKABLE) & (F.abs(lon) <= _PACKABLE)
     good = geo.valid_latitude(lat)
     east = _wrapped(lon)
@@ -188,16 +195,16 @@ def point_summary(df: DataFrame, keys: list[str] = POINT_KEY, threshold_m: float
         F.max(~good).alias("_bad_lat"),
         F.max(F.when(packable, _latest_key(F.col("last_year"), lat, lon))).alias("_latest"),
         F.array(*_direction_extremes(F.when(good, lat), F.when(good, east), packed)).alias("_cands"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("used")))).alias("years"),
         *centre,
     ).withColumn("_cands", F.array_distinct(F.filter("_cands", lambda c: c.isNotNull()))).withColumn(
-        "_chord", _max_pair_chord(F.col("_cands")))
-    rim = _rim_chords(positions, agg, keys)
-    years = rows.select(*keys, "year").distinct().groupBy(*keys).agg(
-        F.array_sort(F.collect_set("year")).alias("years"))
+        "_chord", _max_pair_chord(F.col("_cands"))).withColumn("_rim", F.lit(0.0)).checkpoint()
+    if not agg.filter(_has_rim()).isEmpty():
+        agg = _join_null_safe(agg.drop("_rim"), _rim_chords(positions, agg, keys), keys, "left")
     # Positions too far out of range to pack (garbage coordinates) are rare; their latest is found apart.
     odd = positions.filter(~packable).groupBy(*keys).agg(
         F.max(F.struct(F.col("last_year").alias("yr"), (-lat).alias("nla"), (-lon).alias("nlo"))).alias("_u"))
-    agg = _join_null_safe(_join_null_safe(_join_null_safe(agg, years, keys), odd, keys, "left"), rim, keys, "left")
+    agg = _join_null_safe(agg, odd, keys, "left")
     spread = F.when((F.col("position_count") > 1) & ~F.col("_bad_lat"),
                     geo.chord_to_arc(F.greatest("_chord", "_rim")))
     cls = (F.when(F.col("position_count") == 1, F.lit(UNIQUE))
