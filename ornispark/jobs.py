@@ -15,10 +15,12 @@ from ornispark.functions import columns as C
 from ornispark.functions.ids import stable_id
 from ornispark.operators import analytics as A
 from ornispark.operators import corrections as K
+from ornispark.operators import estimates as E
 from ornispark.operators import modeling as MD
 from ornispark.operators import monitoring as M
 from ornispark.operators import prep as P
 from ornispark.operators import quality as Q
+from ornispark.operators import ranges
 from ornispark.operators import references as R
 from ornispark.operators import spatial as S
 from ornispark.operators import taxonomy as TX
@@ -510,6 +512,30 @@ def approx_count_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return A.approx_count_quantiles(_survey(spark, d), _taxa(spark, d))
 
 
+def species_density(spark: SparkSession, d: str) -> DataFrame:
+    return E.species_density(_survey(spark, d), _taxa(spark, d))
+
+
+def species_trend(spark: SparkSession, d: str) -> DataFrame:
+    return E.species_trend(_survey(spark, d), _taxa(spark, d))
+
+
+def species_range_polygons(spark: SparkSession, d: str) -> DataFrame:
+    return ranges.species_range_polygons(_survey(spark, d), _taxa(spark, d))
+
+
+def design_factor_effect(spark: SparkSession, d: str) -> DataFrame:
+    return E.design_factor_effect(_survey(spark, d), _taxa(spark, d))
+
+
+def site_community_change(spark: SparkSession, d: str) -> DataFrame:
+    return E.site_community_change(_survey(spark, d), _taxa(spark, d))
+
+
+def unit_year_report(spark: SparkSession, d: str) -> DataFrame:
+    return E.unit_year_report(_survey(spark, d), _taxa(spark, d), _traits(spark, d))
+
+
 # ---------------------------------------------------------------- checks
 
 
