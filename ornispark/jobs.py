@@ -138,11 +138,12 @@ def load_taxonomy_release(spark: SparkSession, d: str, year: int = TX.CURRENT_RE
     store.write_table(spark, versions.filter(~F.col("report_as_resolved")).select(
         "species_code", "report_as", F.lit("report_as code not found in release").alias("reason")),
         root, "unresolved_report_as")
-    counts = versions.agg(F.count("*").alias("versions"),
+    orphans = entities.count() - store.read_table(spark, root, "taxon_entity").count()
+    counts = versions.agg(F.count("*").alias("versions"), F.lit(orphans).alias("orphans_deleted"),
                           F.count_if(F.col("report_as_resolved")).alias("report_as_resolved"),
                           F.count_if(~F.col("report_as_resolved")).alias("report_as_unresolved"))
     summary = counts.selectExpr(
-        "stack(3, 'versions', versions, 'report_as_resolved', report_as_resolved, "
+        "stack(4, 'versions', versions, 'orphans_deleted', orphans_deleted, 'report_as_resolved', report_as_resolved, "
         "'report_as_unresolved', report_as_unresolved) as (metric, value)")
     store.write_table(spark, summary, root, "load_summary")
     return versions.select(
@@ -150,8 +151,8 @@ def load_taxonomy_release(spark: SparkSession, d: str, year: int = TX.CURRENT_RE
         "family_name", "category", "taxon_order", "report_as", "report_as_resolved", "is_current")
 
 
-def load_species_traits(spark: SparkSession, d: str) -> DataFrame:
-    """Loads traits: scalar traits, nine link tables, statuses, rejects and unknown values."""
+def _load_traits(spark: SparkSession, d: str) -> str:
+    """Loads traits: scalar traits, nine link tables, statuses, rejects, unknown values and a summary. Returns their folder."""
     root = new_work_dir(spark, "traits")
     traits, taxa, lm = _traits(spark, d), _taxa(spark, d), read_table(spark, d, "label_map")
     matched = TR.matched_traits(traits, taxa).checkpoint()
@@ -162,7 +163,17 @@ def load_species_traits(spark: SparkSession, d: str) -> DataFrame:
     store.write_table(spark, TR.unpivot_conservation(matched), root, "taxon_conservation_status")
     store.write_table(spark, TR.rejected_traits(traits, taxa), root, "unmatched_trait_rows")
     store.write_table(spark, TR.reject_unknown_values(matched, lm), root, "unknown_trait_values")
-    return store.read_table(spark, root, "trait_links").select("species_code", "trait_table", "value")
+    written = [store.read_table(spark, root, name) for name in ("species_traits", "taxon_conservation_status", "trait_links")]
+    store.write_table(spark, TR.load_summary(*written, matched, lm), root, "load_summary")
+    return root
+
+
+def load_species_traits(spark: SparkSession, d: str) -> DataFrame:
+    return store.read_table(spark, _load_traits(spark, d), "trait_links").select("species_code", "trait_table", "value")
+
+
+def trait_load_summary(spark: SparkSession, d: str) -> DataFrame:
+    return store.read_table(spark, _load_traits(spark, d), "load_summary")
 
 
 def taxon_trait_view(spark: SparkSession, d: str) -> DataFrame:
@@ -432,6 +443,16 @@ def taxonomy_changes(spark: SparkSession, d: str) -> DataFrame:
     return TX.taxonomy_changes(_taxa(spark, d), read_table(spark, d, "release_crosswalk"))
 
 
+def upgrade_observation_taxonomy(spark: SparkSession, d: str) -> DataFrame:
+    """Moves records from the 2023 names to the 2024 release; writes those that a person must decide to a review list."""
+    root = new_work_dir(spark, "taxonomy_upgrade")
+    upgraded = TX.upgrade_observation_taxonomy(_survey(spark, d), _taxa(spark, d), read_table(spark, d, "release_crosswalk"))
+    store.write_table(spark, upgraded, root, "upgraded_record")
+    written = store.read_table(spark, root, "upgraded_record")
+    store.write_table(spark, written.filter(F.col("outcome") != "linked").select("record_id", "old_code", "outcome", "successors"), root, "review_record")
+    return written.drop("successors")
+
+
 def taxon_lineage(spark: SparkSession, d: str) -> DataFrame:
     return TX.taxon_lineage(read_table(spark, d, "release_crosswalk"))
 
@@ -623,6 +644,19 @@ def check_pilot(spark: SparkSession, d: str) -> DataFrame:
     return Q.check_pilot(_survey(spark, d))
 
 
+def check_design_totals(spark: SparkSession, d: str) -> DataFrame:
+    return Q.check_design_totals(_survey(spark, d))
+
+
+def validation_requests(spark: SparkSession, d: str) -> DataFrame:
+    """What each observer must verify; writes one list (folder) for each of them."""
+    root = new_work_dir(spark, "validation_requests")
+    survey = _survey(spark, d)
+    requests = Q.validation_requests(survey, S.classify_points(survey)).withColumn("observer", F.col("monitors_name"))
+    store.write_table(spark, requests.repartition("observer"), root, "requests", partition_by=["observer"])
+    return store.read_table(spark, root, "requests").drop("observer")
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -9,7 +9,9 @@ column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ornispark.functions import columns as C
@@ -25,6 +27,10 @@ from ornispark.schema import (
 )
 
 
+#: What every record must have.
+REQUIRED = ["unit", "site", "point_name", "campaign", "year", "latitude", "longitude"]
+
+
 def _stack(df: DataFrame, ids: list[str], named: list[tuple[str, Column]], name_col: str = "column_name",
            value_col: str = "value") -> DataFrame:
     """Unpivots named expressions into (ids..., name, value) rows in one pass."""
@@ -36,7 +42,7 @@ def _stack(df: DataFrame, ids: list[str], named: list[tuple[str, Column]], name_
 def check_not_null(df: DataFrame, required: list[str] | None = None) -> DataFrame:
     """(record_id, column_name) for each required value that is missing; coordinates must parse."""
     rows = C.with_coordinates(df)
-    required = required or ["unit", "site", "point_name", "campaign", "year", "latitude", "longitude"]
+    required = required or REQUIRED
     long = _stack(rows, ["record_id"], [(c, F.col(c).isNull()) for c in required], value_col="missing")
     return long.filter(F.col("missing")).select("record_id", "column_name").distinct()
 
@@ -115,6 +121,22 @@ def check_sampling_design(df: DataFrame, points_per_level: int = 3) -> DataFrame
             .filter(F.col("point_count") != points_per_level))
 
 
+def check_design_totals(df: DataFrame, points_per_site: int = 6) -> DataFrame:
+    """Sites, subunits and units whose number of points in a year isn't as planned, missing or too many.
+
+    A site has a fixed number of points; a subunit or unit that many for each of the most sites that it had in one year.
+    """
+    place = ["unit", "subunit", "site"]
+    sites = df.select(*place, "point_name", "year").distinct().groupBy(*place, "year").agg(F.count("*").alias("points"))
+    totals = sites.groupingSets([[*place, "year"], ["unit", "subunit", "year"], ["unit", "year"]], *place, "year").agg(
+        F.sum("points").alias("point_count"), F.count("*").alias("sites"), F.grouping("subunit").alias("no_subunit"), F.grouping("site").alias("no_site"))
+    level = F.when(F.col("no_site") == 0, "site").when(F.col("no_subunit") == 0, "subunit").otherwise("unit")
+    most = F.max("sites").over(Window.partitionBy("level", *place))  # one row for each year
+    return (totals.withColumn("level", level).filter((F.col("level") != "subunit") | F.col("subunit").isNotNull())
+            .withColumn("planned_points", most * points_per_site).filter("point_count != planned_points")
+            .select("level", *place, "year", "point_count", "planned_points"))
+
+
 def check_missed_visits(df: DataFrame) -> DataFrame:
     """Point and year pairs where the point's site was surveyed that year but the point has no row."""
     site = ["unit", "subunit", "site"]
@@ -167,12 +189,15 @@ def check_point_names(df: DataFrame) -> DataFrame:
             .filter(~point_name_agrees()))
 
 
+def date_problem() -> Column:
+    d = C.written_date(F.col("date"))
+    return (F.when(F.col("date").isNotNull() & d.isNull(), F.lit("unparsed_date"))
+            .when(d.isNotNull() & (F.year(d) != F.col("year")), F.lit("date_year_mismatch")))
+
+
 def check_dates(df: DataFrame) -> DataFrame:
     """(record_id, reason): dates that cannot be read, or whose year differs from the year column."""
-    d = C.written_date(F.col("date"))
-    reason = (F.when(F.col("date").isNotNull() & d.isNull(), F.lit("unparsed_date"))
-              .when(d.isNotNull() & (F.year(d) != F.col("year")), F.lit("date_year_mismatch")))
-    return df.select("record_id", reason.alias("reason")).filter(F.col("reason").isNotNull()).distinct()
+    return df.select("record_id", date_problem().alias("reason")).filter(F.col("reason").isNotNull()).distinct()
 
 
 def check_counts(df: DataFrame) -> DataFrame:
@@ -196,9 +221,36 @@ def check_counts(df: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()).distinct())
 
 
-def check_pilot(df: DataFrame) -> DataFrame:
-    """Records whose pilot flag contradicts the campaign: set in T0, false elsewhere."""
+def pilot_contradicts() -> Column:
+    """Whether the pilot flag is missing in campaign T0 or set elsewhere."""
     c, p = F.col("campaign"), F.col("pilot")
     bad = ((c == "T0") & ~F.coalesce(p == "True", F.lit(False))) | (
         c.isNotNull() & (c != "T0") & ~F.coalesce(p == "False", F.lit(False)))
-    return df.filter(F.coalesce(bad, F.lit(False))).select("record_id").distinct()
+    return F.coalesce(bad, F.lit(False))
+
+
+def check_pilot(df: DataFrame) -> DataFrame:
+    """Records whose pilot flag contradicts the campaign: set in T0, false elsewhere."""
+    return df.filter(pilot_contradicts()).select("record_id").distinct()
+
+
+def validation_requests(df: DataFrame, point_classes: DataFrame) -> DataFrame:
+    """Every record with a problem, all its problems, and the observer to ask.
+
+    Problems that a row shows by itself are found in one pass; counts need the whole visit and
+    positions the class of the point. point_classes: point keys with `point_class`.
+    """
+    rows = C.with_coordinates(df)
+    missing = F.greatest(*[F.col(c).isNull().cast("int") for c in REQUIRED]) == 1
+    negative = F.greatest(*[F.coalesce(F.col(b) < 0, F.lit(False)).cast("int") for b in BANDS]) == 1
+    own = [("check_dates", date_problem().isNotNull()), ("check_not_null", missing), ("check_pilot", pilot_contradicts()), ("check_predicates", negative)]
+    names = F.filter(F.array(*[F.when(bad, F.lit(name)) for name, bad in own]), lambda name: name.isNotNull())
+    found = rows.select("record_id", F.explode(names).alias("problem"))
+    counts = check_counts(df).select("record_id", F.lit("check_counts").alias("problem"))
+    flagged = point_classes.filter(F.col("point_class") == "flagged").select(*[F.col(k).alias(f"_p_{k}") for k in POINT_KEY])
+    same_point = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in POINT_KEY])
+    moved = rows.filter(C.located()).join(flagged, same_point, "left_semi").select("record_id", F.lit("flagged_position").alias("problem"))
+    problems = found.unionByName(counts).unionByName(moved).groupBy("record_id").agg(F.array_sort(F.collect_set("problem")).alias("problems"))
+    name = F.regexp_replace("monitors_name", r"(?U)^\s+|\s+$", "")
+    return df.dropDuplicates(["record_id"]).join(problems, "record_id").select(
+        "record_id", F.when(~name.isin("", "unknown"), name).alias("monitors_name"), *POINT_KEY, "year", "date", "problems")

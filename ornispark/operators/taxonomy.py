@@ -183,6 +183,23 @@ def change_log(changes: DataFrame, old_year: int = 2023, new_year: int = 2024) -
     )
 
 
+def upgrade_observation_taxonomy(survey: DataFrame, taxa: DataFrame, crosswalk: DataFrame, old_year: int = 2023, new_year: int = 2024) -> DataFrame:
+    """What becomes of each record that is named after an older release: linked, split or dropped, with all its successors.
+
+    A record moves on by itself only if its taxon has exactly one successor; for a split one a
+    person must decide. The outcome is found once for each taxon, then joined to the records by name.
+    """
+    codes = release(taxa, new_year).groupBy(F.col("species_code").alias("to_code")).agg(F.min("scientific_name").alias("name"))
+    edges = crosswalk.filter((F.col("from_year") == old_year) & (F.col("to_year") == new_year)).select(F.col("from_code").alias("old_code"), "to_code").distinct()
+    successors = edges.join(codes, "to_code").groupBy("old_code").agg(F.array_sort(F.collect_list(F.struct(F.col("to_code").alias("code"), "name"))).alias("successors"))
+    old = species_lookup(taxa, old_year).withColumnRenamed("species_code", "old_code").join(successors, "old_code", "left")
+    count = F.coalesce(F.size("successors"), F.lit(0))
+    only = F.when(count == 1, F.col("successors")[0])
+    old = old.select(F.col("scientific_name").alias("sci_name"), "old_code", F.when(count == 1, "linked").when(count > 1, "split").otherwise("dropped").alias("outcome"),
+                     only["code"].alias("new_code"), only["name"].alias("new_name"), F.coalesce("successors.code", F.array().cast("array<string>")).alias("successors"))
+    return survey.select("record_id", "sci_name").distinct().join(old, "sci_name").drop("sci_name")
+
+
 def taxon_lineage(crosswalk: DataFrame) -> DataFrame:
     """All (ancestor, descendant) pairs reachable over change edges, with the least depth.
 

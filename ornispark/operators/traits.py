@@ -176,6 +176,24 @@ def reject_unknown_values(matched: DataFrame, label_map: DataFrame) -> DataFrame
             .groupBy("trait_table", "label").agg(F.countDistinct("species_code").alias("species_count")))
 
 
+def load_summary(scalars: DataFrame, statuses: DataFrame, links: DataFrame, matched: DataFrame, label_map: DataFrame) -> DataFrame:
+    """(table_name, row_count, unknown_values) of every trait table, also of empty ones.
+
+    `unknown_values` counts the refused (species, label) pairs of the link tables; the other two refuse none.
+    """
+    unknown = trait_labels(matched, label_map).filter(~in_domain(F.col("trait_table"), F.col("label"))).distinct()
+    rows = (links.select("trait_table", F.lit(1).alias("kept"), F.lit(0).alias("refused"))
+            .unionByName(unknown.select("trait_table", F.lit(0).alias("kept"), F.lit(1).alias("refused")))
+            .unionByName(scalars.select(F.lit("species_traits").alias("trait_table"), F.lit(1).alias("kept"), F.lit(0).alias("refused")))
+            .unionByName(statuses.select(F.lit("taxon_conservation_status").alias("trait_table"), F.lit(1).alias("kept"), F.lit(0).alias("refused"))))
+    counted = rows.groupBy("trait_table").agg(F.sum("kept").alias("kept"), F.sum("refused").alias("refused"))
+    names = ["species_traits", "taxon_conservation_status", *TRAIT_DOMAINS]
+    every = links.sparkSession.createDataFrame([(name, name in TRAIT_DOMAINS) for name in names], "table_name string, is_link boolean")
+    return every.join(counted, every["table_name"] == counted["trait_table"], "left").select(
+        "table_name", F.coalesce("kept", F.lit(0)).cast("bigint").alias("row_count"),
+        F.when(F.col("is_link"), F.coalesce("refused", F.lit(0))).cast("bigint").alias("unknown_values"))
+
+
 def unpivot_conservation(matched: DataFrame) -> DataFrame:
     """(species, scheme, code) rows for the valid status codes of each scheme."""
     stack = ", ".join(f"'{scheme}', `{col}`" for scheme, col in CONSERVATION_SCHEMES)
