@@ -52,6 +52,13 @@ def _rules(spark, d):
     return read_table(spark, d, "correction_rules")
 
 
+def _report(spark: SparkSession, root: str | None, job: str, **tables: DataFrame) -> None:
+    """Writes what a job counted, rejected or logged, below `root` or else a fresh folder."""
+    root = root or new_work_dir(spark, job)
+    for name, rows in tables.items():
+        store.write_table(spark, rows, root, name)
+
+
 def _matched(spark, d):
     return TR.matched_traits(_traits(spark, d), _taxa(spark, d))
 
@@ -59,13 +66,16 @@ def _matched(spark, d):
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_point_positions(spark: SparkSession, d: str) -> DataFrame:
-    """Position cleaning: writes cleaned rows (all input columns), flagged points, snap audit and summary."""
+def clean_point_positions(spark: SparkSession, d: str, fail_on_flagged: bool = False) -> DataFrame:
+    """Position cleaning: writes cleaned rows (all input columns), flagged points, snap audit and summary.
+
+    With `fail_on_flagged` the job fails after writing them if a point needs a person's decision.
+    """
     root = new_work_dir(spark, "clean_point_positions")
     res = S.clean_point_positions(_survey(spark, d))
     run = CL.CleaningRun(rows=res.rows, reports={"flagged_points": res.flagged, "snap_audit": res.audit,
                                                  "cleaning_summary": res.summary})
-    CL.write_cleaning_run(spark, run, root)
+    CL.write_cleaning_run(spark, run, root, fail_on_flagged)
     return store.read_table(spark, root, "cleaned_rows").select(
         "record_id", *POINT_COLS, "year", "orig_lat", "orig_lon", "latitude", "longitude", "point_class")
 
@@ -91,6 +101,13 @@ def clean_survey_file(spark: SparkSession, d: str) -> DataFrame:
     return store.read_table(spark, root, "cleaned_rows")
 
 
+def cleaning_run_report(spark: SparkSession, d: str) -> DataFrame:
+    """What each stage of a full cleaning run did; the run writes its rows and reports as well."""
+    root = new_work_dir(spark, "clean_survey_file")
+    CL.write_cleaning_run(spark, CL.clean_survey(_survey(spark, d), _rules(spark, d)), root)
+    return store.read_table(spark, root, "run_report")
+
+
 def export_survey_csv(spark: SparkSession, d: str) -> DataFrame:
     survey = _survey(spark, d)
     cols = [c for c, _ in SURVEY_COLUMNS]
@@ -108,6 +125,12 @@ def load_monitoring_model(spark: SparkSession, d: str) -> DataFrame:
                                     read_table(spark, d, "breeding_sheet"), root)
 
 
+def load_cleaned_survey(spark: SparkSession, d: str) -> DataFrame:
+    """Cleans the survey file, sets aside points that still conflict, and loads the rest into the monitoring model."""
+    root = new_work_dir(spark, "cleaned_model")
+    return LD.load_cleaned_survey(spark, clean_survey_file(spark, d), _taxa(spark, d), read_table(spark, d, "breeding_sheet"), root)
+
+
 def upsert_yearly_batches(spark: SparkSession, d: str) -> DataFrame:
     root = new_work_dir(spark, "monitoring_upserts")
     return LD.upsert_yearly_batches(spark, _survey(spark, d), _taxa(spark, d),
@@ -243,22 +266,38 @@ def dedupe_survey_rows(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- corrections
 
 
-def harsh_weather_update(spark: SparkSession, d: str) -> DataFrame:
-    return K.harsh_weather_update(_survey(spark, d)).select("record_id", "disturbances", "comment_disturbances",
+def harsh_weather_update(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes how many rows changed."""
+    survey = _survey(spark, d)
+    _report(spark, root, "harsh_weather", rows_changed=survey.agg(K.harsh_weather_hits(survey).alias("rows_changed")))
+    return K.harsh_weather_update(survey).select("record_id", "disturbances", "comment_disturbances",
                                                              "comment_weather", "weather_desc")
 
 
-def replace_spelling(spark: SparkSession, d: str) -> DataFrame:
-    return K.replace_spelling(_survey(spark, d), ["unit", "site", "point_name"], "h ", " ").select(
+def replace_spelling(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes how many cells changed in each column."""
+    survey, columns = _survey(spark, d), ["unit", "site", "point_name"]
+    changed = survey.agg(*[F.count_if(F.col(c).contains("h ")).alias(c) for c in columns]).unpivot([], columns, "column_name", "changed_cells")
+    _report(spark, root, "spelling", changed_cells=changed)
+    return K.replace_spelling(survey, columns, "h ", " ").select(
         "record_id", "unit", "site", "point_name", "changed_cells")
 
 
-def delete_artifact_rows(spark: SparkSession, d: str) -> DataFrame:
-    return K.delete_rows(_survey(spark, d), K.artifact_predicate()).select("record_id", "point_name")
-
-
-def apply_rule_batch(spark: SparkSession, d: str) -> DataFrame:
-    return K.apply_rule_batch(_survey(spark, d), _rules(spark, d)).rows.select(
+def delete_artifact_rows(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes how many rows were deleted."""
+    survey = _survey(spark, d)
+    _report(spark, root, "artifacts", rows_deleted=survey.agg(F.count_if(K.artifact_predicate()).alias("rows_deleted")))
+    return K.delete_rows(survey, K.artifact_predicate()).select("record_id", "point_name")
+
+
+def apply_rule_batch(spark: SparkSession, d: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Writes each rule's hits; in strict mode a rule that matches nothing is an error."""
+    done = K.apply_rule_batch(_survey(spark, d), _rules(spark, d))
+    root = root or new_work_dir(spark, "rule_batch")
+    _report(spark, root, "rule_batch", rule_hits=done.stats)
+    if strict:
+        K.check_rule_hits(store.read_table(spark, root, "rule_hits"))
+    return done.rows.select(
         "record_id", "point_name", "latitude", "longitude", "time")
 
 
@@ -320,8 +359,13 @@ def name_conflicts(spark: SparkSession, d: str) -> DataFrame:
     return S.name_conflicts(_survey(spark, d))
 
 
-def name_audit(spark: SparkSession, d: str) -> DataFrame:
-    return S.name_audit(_survey(spark, d))
+def name_audit(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes the audit and its totals: conflict cells and renamed rows."""
+    root = root or new_work_dir(spark, "name_audit")
+    _report(spark, root, "name_audit", name_audit=S.name_audit(_survey(spark, d)))
+    audit = store.read_table(spark, root, "name_audit")
+    _report(spark, root, "name_audit", totals=audit.agg(F.count("*").alias("cells"), F.coalesce(F.sum("rows_renamed"), F.lit(0)).alias("rows_renamed")))
+    return audit
 
 
 def cross_site_conflicts(spark: SparkSession, d: str) -> DataFrame:
@@ -370,7 +414,9 @@ def extract_events(spark: SparkSession, d: str) -> DataFrame:
         "precipitation", "disturbances", "monitors_name", "is_pilot")
 
 
-def extract_observations(spark: SparkSession, d: str) -> DataFrame:
+def extract_observations(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes the rows whose species isn't known to a reject table."""
+    _report(spark, root, "observations", rejected_observation=M.rejected_observations(_survey(spark, d), _taxa(spark, d)))
     return M.extract_observations(_survey(spark, d), _taxa(spark, d)).select(
         "record_id", "campaign_code", *POINT_COLS, "event_date", "species_code", "first_five_mins", "radius_0_20",
         "radius_20_100", "radius_100_250", "radius_over_250", "count_under_250", "is_interacting", "notes")
@@ -392,11 +438,12 @@ def unresolved_report_as(spark: SparkSession, d: str) -> DataFrame:
     return TX.unresolved_report_as(_taxa(spark, d)).select("release_year", "species_code", "report_as", "reason")
 
 
-def remove_orphan_entities(spark: SparkSession, d: str) -> DataFrame:
+def remove_orphan_entities(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes the entities without the orphans, and how many were deleted; returns the orphans."""
     taxa = _taxa(spark, d)
-    entities = taxa.select("species_code").distinct()
-    versions = TX.release(taxa, TX.CURRENT_RELEASE)
-    return TX.remove_orphan_entities(entities, versions)["orphans"]
+    parts = TX.remove_orphan_entities(taxa.select("species_code").distinct(), TX.release(taxa, TX.CURRENT_RELEASE))
+    _report(spark, root, "orphans", taxon_entity=parts["kept"], entities_deleted=parts["orphans"].agg(F.count("*").alias("entities_deleted")))
+    return parts["orphans"]
 
 
 def subset_taxonomy(spark: SparkSession, d: str) -> DataFrame:
@@ -407,7 +454,9 @@ def unmatched_traits(spark: SparkSession, d: str) -> DataFrame:
     return TR.unmatched_traits(_traits(spark, d), _taxa(spark, d))
 
 
-def match_traits(spark: SparkSession, d: str) -> DataFrame:
+def match_traits(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes the trait rows that match no taxon."""
+    _report(spark, root, "match_traits", unmatched_trait_row=TR.rejected_traits(_traits(spark, d), _taxa(spark, d)))
     return TR.match_traits(_traits(spark, d), _taxa(spark, d))
 
 
@@ -427,8 +476,11 @@ def normalize_labels(spark: SparkSession, d: str) -> DataFrame:
     return TR.normalize_labels(_traits(spark, d), read_table(spark, d, "label_map"))
 
 
-def reject_unknown_values(spark: SparkSession, d: str) -> DataFrame:
-    return TR.reject_unknown_values(_matched(spark, d), read_table(spark, d, "label_map"))
+def reject_unknown_values(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes the valid links and the log of refused values; returns the log."""
+    root, matched, labels = root or new_work_dir(spark, "trait_values"), _matched(spark, d), read_table(spark, d, "label_map")
+    _report(spark, root, "trait_values", trait_link=TR.trait_links(matched, labels), unknown_value=TR.reject_unknown_values(matched, labels))
+    return store.read_table(spark, root, "unknown_value")
 
 
 def unpivot_conservation(spark: SparkSession, d: str) -> DataFrame:
@@ -439,8 +491,11 @@ def attach_interaction(spark: SparkSession, d: str) -> DataFrame:
     return TR.attach_interaction(_matched(spark, d), read_table(spark, d, "interaction_sheet"))
 
 
-def taxonomy_changes(spark: SparkSession, d: str) -> DataFrame:
-    return TX.taxonomy_changes(_taxa(spark, d), read_table(spark, d, "release_crosswalk"))
+def taxonomy_changes(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Writes the change log with the version ids on both sides."""
+    root = root or new_work_dir(spark, "taxonomy_changes")
+    _report(spark, root, "taxonomy_changes", change_log=TX.change_log(TX.taxonomy_changes(_taxa(spark, d), read_table(spark, d, "release_crosswalk"))))
+    return store.read_table(spark, root, "change_log").select("from_code", "to_code", "change_type")
 
 
 def upgrade_observation_taxonomy(spark: SparkSession, d: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ornispark.functions import columns as C
+from ornispark.sources.tables import staged
 
 RULE_KEY = ["unit", "site", "point_name"]
 WEATHER_FROM_HARSH = "windy.rain_bursts"
@@ -117,13 +118,17 @@ def match_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
 def apply_rule_batch(df: DataFrame, rules: DataFrame) -> Corrected:
     """Applies a batch of correction rules at once; returns rows and per-rule hit counts."""
     m = match_rules(df, rules)
-    assigned = {
-        "point_name": F.coalesce(_last_set(F.col("_matched"), "new_name"), F.col("point_name")),
+    return Corrected(rows=m.withColumns(_assigned()).drop("_matched"), stats=rule_hits(m, rules))
+
+
+def _assigned() -> dict[str, Column]:
+    """What the matching rules set in a row."""
+    return {
+        "point_name": _new_name("_matched"),
         "latitude": F.coalesce(_last_set(F.col("_matched"), "new_lat"), F.col("latitude")),
         "longitude": F.coalesce(_last_set(F.col("_matched"), "new_lon"), F.col("longitude")),
         "time": F.coalesce(_last_set(F.col("_matched"), "new_time"), F.col("time")),
     }
-    return Corrected(rows=m.withColumns(assigned).drop("_matched"), stats=rule_hits(m, rules))
 
 
 def rule_hits(matched_rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -154,11 +159,10 @@ def near_rules(rules: DataFrame) -> DataFrame:
                         & F.col("tolerance").isNotNull() & F.col("new_name").isNotNull())
 
 
-def rename_near_position(df: DataFrame, rules: DataFrame) -> DataFrame:
-    """Renames rows whose position lies strictly inside a rule's box; the largest rule id wins."""
+def match_near_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Adds `_near`: the second-stage renames whose box holds the row's position strictly inside, by ascending rule id."""
     rows = df if "latitude" in df.columns else C.with_coordinates(df)
-    keyed = rules_by_key(near_rules(rules))
-    joined = rows.join(keyed, RULE_KEY, "left")
+    joined = rows.join(rules_by_key(near_rules(rules)), RULE_KEY, "left")
 
     def hit(r):
         years_ok = r["years"].isNull() | F.coalesce(F.array_contains(r["years"], F.col("year")), F.lit(False))
@@ -166,34 +170,55 @@ def rename_near_position(df: DataFrame, rules: DataFrame) -> DataFrame:
                & (F.abs(F.col("longitude") - r["near_lon"]) < r["tolerance"]))
         return years_ok & F.coalesce(box, F.lit(False))
 
-    matched = F.when(F.col("_rules").isNotNull(), F.filter(F.col("_rules"), hit))
-    return joined.withColumn("point_name", F.coalesce(_last_set(matched, "new_name"), F.col("point_name"))).drop(
-        "_rules")
+    return joined.withColumn("_near", F.when(F.col("_rules").isNotNull(), F.filter(F.col("_rules"), hit))).drop("_rules")
+
+
+def rename_near_position(df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Renames rows whose position lies strictly inside a rule's box; the largest rule id wins."""
+    return match_near_rules(df, rules).withColumn("point_name", _new_name("_near")).drop("_near")
+
+
+def _new_name(matched: str) -> Column:
+    return F.coalesce(_last_set(F.col(matched), "new_name"), F.col("point_name"))
 
 
 def _mode_donors(donors: DataFrame, key: list[str]) -> DataFrame:
-    """Most frequent latitude and longitude per key, independently, ties to the smallest value."""
-    return donors.groupBy(*key).agg(
-        F.mode("latitude", True).alias("_d_lat"), F.mode("longitude", True).alias("_d_lon"))
+    """Most frequent latitude and longitude per key, independently, ties to the smallest value.
+
+    Values are counted first, so a key with very many rows is combined before it is shuffled.
+    """
+    values = donors.select(*key, F.posexplode(F.array("latitude", "longitude")).alias("axis", "value")).filter("value IS NOT NULL")
+    counted = values.groupBy(*key, "axis", "value").agg(F.count("*").alias("n"))
+    best = lambda axis: F.min_by(F.when(F.col("axis") == axis, F.col("value")), F.when(F.col("axis") == axis, F.struct(-F.col("n"), "value")))
+    return counted.groupBy(*key).agg(best(0).alias("_d_lat"), best(1).alias("_d_lon"))
+
+
+def _with_donor(joined: DataFrame, columns: list[str], mark: str | None) -> DataFrame:
+    """Rows with the coordinates that their donor has; `mark` names a column that tells which rows have one."""
+    found = {mark: F.col("_d_lat").isNotNull() | F.col("_d_lon").isNotNull()} if mark else {}
+    return joined.withColumns({
+        "latitude": F.coalesce(F.col("_d_lat"), F.col("latitude")),
+        "longitude": F.coalesce(F.col("_d_lon"), F.col("longitude")), **found,
+    }).select(*columns, *found)
+
 
+def impute_from_other_years(df: DataFrame, year: int, key: list[str] = RULE_KEY, mark: str | None = None) -> DataFrame:
+    """Overwrites one year's positions with the most frequent position of the key's other years.
 
-def impute_from_other_years(df: DataFrame, year: int, key: list[str] = RULE_KEY) -> DataFrame:
-    """Overwrites one year's positions with the most frequent position of the key's other years."""
+    With `mark`, a column of that name is true for the rows that found a position.
+    """
     donors = _mode_donors(df.filter(F.col("year") != F.lit(year)), key)
     target = F.coalesce(F.col("year") == F.lit(year), F.lit(False))
     # Only the target year's rows meet the donors; all other rows pass through without a shuffle.
-    joined = df.filter(target).join(donors, key, "left")
-    fixed = joined.withColumns({
-        "latitude": F.coalesce(F.col("_d_lat"), F.col("latitude")),
-        "longitude": F.coalesce(F.col("_d_lon"), F.col("longitude")),
-    }).drop("_d_lat", "_d_lon").select(*df.columns)
-    return df.filter(~target).unionByName(fixed)
+    fixed = _with_donor(df.filter(target).join(donors, key, "left"), df.columns, mark)
+    return df.filter(~target).unionByName(fixed, allowMissingColumns=True)
 
 
-def impute_from_siblings(df: DataFrame, chosen: Column, key: list[str]) -> DataFrame:
+def impute_from_siblings(df: DataFrame, chosen: Column, key: list[str], mark: str | None = None) -> DataFrame:
     """Overwrites chosen rows' positions with the most frequent position of the other rows of their group.
 
-    The group key is null-safe: null subunits group together.
+    The group key is null-safe: null subunits group together. With `mark`, a column of that
+    name is true for the rows that found a position.
     """
     marked = df.withColumn("_chosen", F.coalesce(chosen, F.lit(False)))
     donors = _mode_donors(marked.filter(~F.col("_chosen")).select(*key, "latitude", "longitude"), key)
@@ -203,40 +228,60 @@ def impute_from_siblings(df: DataFrame, chosen: Column, key: list[str]) -> DataF
         c = marked[k].eqNullSafe(d[f"_dk_{k}"])
         cond = c if cond is None else cond & c
     # Only chosen rows meet the donors; all other rows pass through without a shuffle.
-    chosen_rows = marked.filter(F.col("_chosen"))
-    joined = chosen_rows.join(d, cond, "left")
-    fixed = joined.withColumns({
-        "latitude": F.coalesce(F.col("_d_lat"), F.col("latitude")),
-        "longitude": F.coalesce(F.col("_d_lon"), F.col("longitude")),
-    }).select(*df.columns)
-    return marked.filter(~F.col("_chosen")).drop("_chosen").unionByName(fixed)
-
-
-def correct_survey_rows(df: DataFrame, rules: DataFrame, impute_year: int = 2012,
-                        spelling: tuple[str, str] = ("h ", " "),
-                        spelling_cols: tuple[str, ...] = ("unit", "site", "point_name")) -> Corrected:
-    """The whole repair stage, in order, as one lazy plan; stats count each step's hits."""
-    rows = C.with_coordinates(df).withColumns({"orig_lat": F.col("lat"), "orig_lon": F.col("lon")})
-    harsh = rows.agg(harsh_weather_hits(rows).alias("n")).select(F.lit("harsh_weather").alias("step"),
-                                                                 F.lit(None).cast("bigint").alias("rule_id"),
-                                                                 F.col("n").cast("bigint").alias("hits"))
-    rows = harsh_weather_update(rows)
-    rows = replace_spelling(rows, list(spelling_cols), spelling[0], spelling[1])
-    spelled = rows.agg(F.sum("changed_cells").alias("n")).select(
-        F.lit("spelling").alias("step"), F.lit(None).cast("bigint").alias("rule_id"),
-        F.col("n").cast("bigint").alias("hits"))
-    rows = rows.drop("changed_cells")
-    deleted = rows.agg(F.count_if(F.coalesce(artifact_predicate(), F.lit(False))).alias("n")).select(
-        F.lit("delete_artifacts").alias("step"), F.lit(None).cast("bigint").alias("rule_id"),
-        F.col("n").cast("bigint").alias("hits"))
-    rows = delete_rows(rows, artifact_predicate())
-    batch = apply_rule_batch(rows, rules)
-    # The imputations below read these rows several times (donors and the rows they fix); cut the lineage
-    # once so the rule joins run once.
-    rows = rename_near_position(batch.rows, rules).checkpoint()
-    rows = impute_from_other_years(rows, impute_year)
-    rows = impute_from_siblings(rows, F.col("latitude").isNull() | F.col("longitude").isNull(),
-                                ["unit", "subunit", "site", "point_name", "year"])
-    rule_stats = batch.stats.select(F.lit("rule").alias("step"), "rule_id", F.col("hit_rows").alias("hits"))
-    stats = harsh.unionByName(spelled).unionByName(deleted).unionByName(rule_stats)
-    return Corrected(rows=rows, stats=stats)
+    fixed = _with_donor(marked.filter(F.col("_chosen")).join(d, cond, "left"), df.columns, mark)
+    return marked.filter(~F.col("_chosen")).drop("_chosen").unionByName(fixed, allowMissingColumns=True)
+
+
+#: Steps of the repair stage that count rows or cells: (stage, metric, what is counted).
+COUNTED_STEPS = [
+    ("weather", "rows_changed", "_harsh"), ("spelling", "unit", "_spelled_unit"), ("spelling", "site", "_spelled_site"),
+    ("spelling", "point_name", "_spelled_point_name"), ("artifacts", "rows_deleted", "_artifact"),
+]
+IMPUTED = [("other_years", "rows_imputed", "_from_years"), ("siblings", "rows_imputed", "_from_siblings")]
+
+
+def counted_marks(rows: DataFrame, marks: list[tuple[str, str, str]]) -> DataFrame:
+    """(stage, metric, value) for boolean columns: how many rows have each; zeros included."""
+    counts = rows.agg(*[F.count_if(F.col(mark)).alias(mark) for _, _, mark in marks])
+    named = [F.struct(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), F.col(mark).alias("value")) for stage, metric, mark in marks]
+    return counts.select(F.explode(F.array(*named)).alias("m")).select("m.*")
+
+
+def _hits_by_rule(rows: DataFrame, column: str, step: str, rules: DataFrame) -> DataFrame:
+    """(step, rule_id, hits) for every rule of a step, zeros included."""
+    hits = rows.select(F.explode(column).alias("rule_id")).groupBy("rule_id").agg(F.count("*").alias("hits"))
+    return rules.select("rule_id").join(hits, "rule_id", "left").select(F.lit(step).alias("step"), "rule_id", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"))
+
+
+def repair(df: DataFrame, rules: DataFrame, impute_year: int = 2012, spelling: tuple[str, str] = ("h ", " "),
+           spelling_cols: tuple[str, ...] = ("unit", "site", "point_name")) -> Corrected:
+    """The whole repair stage, in order. `rows` keeps the marks of IMPUTED; `stats` has (step, metric, rule_id, hits).
+
+    Every row is written once with what each step did to it, deleted rows included, so all
+    counts are read from a few columns of what was written: exact, even if tasks ran twice.
+    """
+    old, new = spelling
+    rows = C.with_coordinates(df).withColumns({"orig_lat": F.col("lat"), "orig_lon": F.col("lon"),
+                                               "_harsh": F.coalesce(F.col("disturbances") == "harsh_weather", F.lit(False))})
+    rows = harsh_weather_update(rows).withColumns({f"_spelled_{c}": F.coalesce(F.col(c).contains(old), F.lit(False)) for c in spelling_cols})
+    rows = replace_spelling(rows, list(spelling_cols), old, new).drop("changed_cells")
+    rows = match_rules(rows.withColumn("_artifact", F.coalesce(artifact_predicate(), F.lit(False))), rules)
+    rows = rows.withColumn("_matched", F.when(~F.col("_artifact"), F.col("_matched")))  # deleted before the rules apply
+    rows = match_near_rules(rows.withColumns(_assigned()), rules)
+    rows = rows.withColumn("_near", F.when(~F.col("_artifact"), F.col("_near"))).withColumn("point_name", _new_name("_near"))
+    rows = staged(rows.withColumns({"_matched": F.col("_matched.rule_id"), "_near": F.col("_near.rule_id")}), "repaired")
+
+    marks = [mark for _, _, mark in COUNTED_STEPS]
+    kept = rows.filter(~F.col("_artifact")).drop(*marks, "_matched", "_near")
+    kept = impute_from_other_years(kept, impute_year, mark=IMPUTED[0][2])
+    kept = impute_from_siblings(kept, F.col("latitude").isNull() | F.col("longitude").isNull(),
+                                ["unit", "subunit", "site", "point_name", "year"], mark=IMPUTED[1][2])
+    counts = counted_marks(rows, COUNTED_STEPS).select(F.col("stage").alias("step"), "metric", F.lit(None).cast("bigint").alias("rule_id"), F.col("value").alias("hits"))
+    by_rule = _hits_by_rule(rows, "_matched", "rule_batch", rules).unionByName(_hits_by_rule(rows, "_near", "near_position", near_rules(rules)))
+    return Corrected(rows=kept, stats=counts.unionByName(by_rule.withColumn("metric", F.lit("hits"))))
+
+
+def correct_survey_rows(df: DataFrame, rules: DataFrame, impute_year: int = 2012) -> Corrected:
+    """The repaired rows, and what each step of the repair counted."""
+    done = repair(df, rules, impute_year)
+    return Corrected(rows=done.rows.drop(*[mark for _, _, mark in IMPUTED]), stats=done.stats)

@@ -129,8 +129,8 @@ def close_fix_chains(fixes: DataFrame, old: str = "old_name", new: str = "new_na
         unchanged = nxt.alias("n").join(m.alias("m"), "old").filter(F.col("n.new") != F.col("m.new")).isEmpty()
         m = nxt
         if unchanged:
-            break
-    return m
+            return m
+    raise ValueError(f"the corrections don't end after {max_rounds} rounds: some lead back to themselves")
 
 
 def correct_by_lookup(df: DataFrame, col: str, fixes: DataFrame, before_col: str | None = None) -> DataFrame:

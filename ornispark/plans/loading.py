@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ornispark.operators import monitoring as M
 from ornispark.operators.taxonomy import CURRENT_RELEASE
-from ornispark.schema import MONITORING_TABLES
+from ornispark.schema import MONITORING_TABLES, POINT_KEY
 from ornispark.sources import model_store as store
+from ornispark.sources.tables import staged
 
 
 @dataclass
@@ -135,6 +137,31 @@ def load_monitoring_model(spark: SparkSession, survey: DataFrame, taxa: DataFram
     return table_counts(spark, root, MONITORING_TABLES + ["rejected_observation"])
 
 
+def conflicting_points(survey: DataFrame) -> DataFrame:
+    """Points that the model can't hold: those without a position, and all that share one."""
+    points = M.extract_points(survey).select(*POINT_KEY, "latitude", "longitude")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    shared = points.filter(located).groupBy("latitude", "longitude").agg(F.count("*").alias("points")).filter("points > 1")
+    reason = F.when(~located, "no position").when(F.col("points").isNotNull(), "position shared with another point")
+    return points.join(shared, ["latitude", "longitude"], "left").withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        *POINT_KEY, "latitude", "longitude", "reason")
+
+
+def load_cleaned_survey(spark: SparkSession, cleaned: DataFrame, taxa: DataFrame, breeding: DataFrame, root: str) -> DataFrame:
+    """Sets conflicting points aside with all their rows, for a person to review, and loads the rest.
+
+    `review_point` and `review_row` hold what was set aside. Breeding flags are loaded for
+    loaded units only. Returns (table_name, row_count) of all tables.
+    """
+    store.write_table(spark, conflicting_points(cleaned), root, "review_point")
+    review = store.read_table(spark, root, "review_point").select(*[F.col(k).alias(f"_r_{k}") for k in POINT_KEY])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in POINT_KEY])
+    store.write_table(spark, cleaned.join(review, same, "left_semi"), root, "review_row")
+    loaded = staged(cleaned.join(review, same, "left_anti"), "loaded_rows")
+    load_monitoring_model(spark, loaded, taxa, breeding.join(loaded.select("unit").distinct(), "unit", "left_semi"), root)
+    return table_counts(spark, root, MONITORING_TABLES + ["rejected_observation", "review_point", "review_row"])
+
+
 def table_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """(table_name, row_count) of the complete tables, counted in one job."""
     parts = [store.read_table(spark, root, n).agg(F.count("*").alias("row_count")).select(
