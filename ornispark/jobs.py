@@ -162,7 +162,7 @@ def load_taxonomy_release(spark: SparkSession, d: str, year: int = TX.CURRENT_RE
         "species_code", "report_as", F.lit("report_as code not found in release").alias("reason")),
         root, "unresolved_report_as")
     orphans = entities.count() - store.read_table(spark, root, "taxon_entity").count()
-    counts = versions.agg(F.count("*").alias("versions"), F.lit(orphans).alias("orphans_deleted"),
+    counts = versions.agg(F.count("*").alias("versions"), F.lit(orphans).cast("bigint").alias("orphans_deleted"),
                           F.count_if(F.col("report_as_resolved")).alias("report_as_resolved"),
                           F.count_if(~F.col("report_as_resolved")).alias("report_as_unresolved"))
     summary = counts.selectExpr(
