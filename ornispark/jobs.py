@@ -508,6 +508,16 @@ def upgrade_observation_taxonomy(spark: SparkSession, d: str) -> DataFrame:
     return written.drop("successors")
 
 
+def resolve_rejected_names(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """The current species behind each rejected name, or the closest names; writes the resolved ones as a correction table."""
+    root = root or new_work_dir(spark, "rejected_names")
+    store.write_table(spark, TX.resolve_rejected_names(_survey(spark, d), _taxa(spark, d), read_table(spark, d, "release_crosswalk")), root, "rejected_name")
+    written = store.read_table(spark, root, "rejected_name")
+    corrections = written.filter(F.col("status") != "unknown").select(F.col("sci_name").alias("old_name"), "new_name", "species_code")
+    store.write_table(spark, corrections, root, "name_correction")
+    return written.drop("new_name")
+
+
 def taxon_lineage(spark: SparkSession, d: str) -> DataFrame:
     return TX.taxon_lineage(read_table(spark, d, "release_crosswalk"))
 

@@ -8,7 +8,7 @@ their measured size is under the broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ornispark.functions.ids import stable_id
@@ -183,16 +183,20 @@ def change_log(changes: DataFrame, old_year: int = 2023, new_year: int = 2024) -
     )
 
 
+def successors(taxa: DataFrame, crosswalk: DataFrame, old_year: int, new_year: int) -> DataFrame:
+    """Each older code with the sorted codes and names that continue it in the newer release."""
+    codes = release(taxa, new_year).groupBy(F.col("species_code").alias("to_code")).agg(F.min("scientific_name").alias("name"))
+    edges = crosswalk.filter((F.col("from_year") == old_year) & (F.col("to_year") == new_year)).select(F.col("from_code").alias("old_code"), "to_code").distinct()
+    return edges.join(codes, "to_code").groupBy("old_code").agg(F.array_sort(F.collect_list(F.struct(F.col("to_code").alias("code"), "name"))).alias("successors"))
+
+
 def upgrade_observation_taxonomy(survey: DataFrame, taxa: DataFrame, crosswalk: DataFrame, old_year: int = 2023, new_year: int = 2024) -> DataFrame:
     """What becomes of each record that is named after an older release: linked, split or dropped, with all its successors.
 
     A record moves on by itself only if its taxon has exactly one successor; for a split one a
     person must decide. The outcome is found once for each taxon, then joined to the records by name.
     """
-    codes = release(taxa, new_year).groupBy(F.col("species_code").alias("to_code")).agg(F.min("scientific_name").alias("name"))
-    edges = crosswalk.filter((F.col("from_year") == old_year) & (F.col("to_year") == new_year)).select(F.col("from_code").alias("old_code"), "to_code").distinct()
-    successors = edges.join(codes, "to_code").groupBy("old_code").agg(F.array_sort(F.collect_list(F.struct(F.col("to_code").alias("code"), "name"))).alias("successors"))
-    old = species_lookup(taxa, old_year).withColumnRenamed("species_code", "old_code").join(successors, "old_code", "left")
+    old = species_lookup(taxa, old_year).withColumnRenamed("species_code", "old_code").join(successors(taxa, crosswalk, old_year, new_year), "old_code", "left")
     count = F.coalesce(F.size("successors"), F.lit(0))
     only = F.when(count == 1, F.col("successors")[0])
     old = old.select(F.col("scientific_name").alias("sci_name"), "old_code", F.when(count == 1, "linked").when(count > 1, "split").otherwise("dropped").alias("outcome"),
@@ -200,6 +204,37 @@ def upgrade_observation_taxonomy(survey: DataFrame, taxa: DataFrame, crosswalk:
     return survey.select("record_id", "sci_name").distinct().join(old, "sci_name").drop("sci_name")
 
 
+def plain_name(name: Column) -> Column:
+    """A scientific name without differences in case and white space."""
+    return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
+
+
+def resolve_rejected_names(survey: DataFrame, taxa: DataFrame, crosswalk: DataFrame, old_year: int = 2023, new_year: int = 2024) -> DataFrame:
+    """The current species behind each surveyed name that the newer release doesn't list, or the closest listed names.
+
+    A name is a spelling of a listed one, an older name with a single successor, or unknown. Only
+    unknown names are measured against the release, whose names (a few thousand) form one array.
+    """
+    listed = release(taxa, new_year).select("scientific_name", "species_code", plain_name(F.col("scientific_name")).alias("plain"))
+    names = (survey.filter(F.col("sci_name").isNotNull()).select("sci_name", "record_id")
+             .join(listed.select(F.col("scientific_name").alias("sci_name")).distinct(), "sci_name", "left_anti")
+             .groupBy("sci_name").agg(F.count_distinct("record_id").alias("records")).withColumn("plain", plain_name(F.col("sci_name"))))
+    spelled = listed.groupBy("plain").agg(F.min(F.struct("species_code", "scientific_name")).alias("spelled"))
+    older = release(taxa, old_year).groupBy(plain_name(F.col("scientific_name")).alias("plain")).agg(F.min("species_code").alias("old_code"))
+    older = older.join(successors(taxa, crosswalk, old_year, new_year).filter(F.size("successors") == 1), "old_code").select("plain", F.col("successors")[0].alias("successor"))
+    found = names.join(spelled, "plain", "left").join(older, "plain", "left").select(
+        "sci_name", "records", "plain",
+        F.when(F.col("spelled").isNotNull(), "spelling").when(F.col("successor").isNotNull(), "old_name").otherwise("unknown").alias("status"),
+        F.coalesce("spelled.species_code", "successor.code").alias("species_code"), F.coalesce("spelled.scientific_name", "successor.name").alias("new_name"))
+
+    workers = int(survey.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes but much work a row, so the partitions aren't merged
+    unknown = found.filter(F.col("status") == "unknown").select("sci_name", "plain").repartition(workers, "sci_name")
+    pairs = unknown.withColumn("listed", listed.agg(F.collect_set(F.struct("plain", "scientific_name"))).scalar()).select("sci_name", "plain", F.explode("listed").alias("listed"))
+    nearest = (pairs.groupBy("sci_name", F.levenshtein("plain", "listed.plain").alias("distance")).agg(F.array_sort(F.collect_set("listed.scientific_name")).alias("suggestions"))
+               .groupBy("sci_name").agg(F.min(F.struct("distance", "suggestions")).alias("nearest")))
+    return found.join(nearest, "sci_name", "left").select("sci_name", "records", "status", "species_code", "new_name", "nearest.distance", "nearest.suggestions")
+
+
 def taxon_lineage(crosswalk: DataFrame) -> DataFrame:
     """All (ancestor, descendant) pairs reachable over change edges, with the least depth.
 

@@ -92,6 +92,18 @@ def test_records_move_to_a_new_release_only_along_single_links(spark):
     assert found == [("a", "linked", "a2", "A new", ["a2"]), ("b", "split", None, None, ["b1", "b2"]), ("c", "dropped", None, None, []), ("d", "linked", "a2", "A new", ["a2"])]
 
 
+def test_rejected_names_resolve_by_spelling_then_older_name_then_distance(spark):
+    taxa = spark.createDataFrame([("b", "Avis alba", 2024), ("a", "Avis  alba", 2024), ("c", "Avis nigra", 2024), ("d", "Avis rubra", 2024), ("o", "Prior avis", 2023), ("p", "Prior avis", 2023), ("s", "Split avis", 2023)],
+                                 "species_code string, scientific_name string, release_year int")
+    links = spark.createDataFrame([("o", "c"), ("o", "gone"), ("p", "d"), ("s", "c"), ("s", "d")], "from_code string, to_code string").withColumns({"from_year": F.lit(2023), "to_year": F.lit(2024)})
+    rows = survey(spark, [{"sci_name": name} for name in ("Avis alba", " avis\tALBA ", " avis\tALBA ", "prior  Avis", "Split avis", "Avis nibra", "Avis nigrä", None)])
+    found = {r["sci_name"]: tuple(r)[1:] for r in taxonomy.resolve_rejected_names(rows.union(rows), taxa, links).select("sci_name", "records", "status", "species_code", "new_name", "distance", "suggestions").collect()}
+    assert found.pop("Split avis")[:3] == (1, "unknown", None)
+    assert found == {
+        " avis\tALBA ": (2, "spelling", "a", "Avis  alba", None, None), "prior  Avis": (1, "old_name", "c", "Avis nigra", None, None),
+        "Avis nigrä": (1, "unknown", None, None, 1, ["Avis nigra"]), "Avis nibra": (1, "unknown", None, None, 1, ["Avis nigra"])}
+
+
 def test_corrections_that_lead_back_to_themselves_are_an_error(spark):
     fixes = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "old_name string, new_name string")
     with pytest.raises(ValueError, match="lead back"):
