@@ -1,19 +1,21 @@
 """Training-order output: token sequences in a random but reproducible global order, in fixed-stride shards.
 
-Documents become token ids, each ended by a separator, and are packed into sequences of
-equal length. A keyed Feistel network permutes the sequence numbers: it maps a power of
-two onto itself, and numbers that land beyond the last sequence are mapped again until
-they don't. Every sequence so has one global slot, known without sorting or shuffling a
-list. Ranges of slots become shards in which sequence k starts at byte k times the
-stride, so training reads on in order and resumes at any slot.
-
-Null and empty texts add only their separator. The last sequence of each input
-partition is filled up with separators. An empty table gives no shards.
+Documents are ordered by id and text, become token ids, each ended by a separator, and form
+one long stream that is cut into sequences of equal length. A keyed Feistel network permutes
+the sequence numbers: it maps a power of two onto itself, and numbers that land beyond the
+last sequence are mapped again until they don't. Every sequence so has one global slot, known
+without sorting or shuffling a list. Ranges of slots become shards in which sequence k starts
+at byte k times the stride, so training reads on in order and resumes at any slot.
+
+Equal documents and settings give equal shards, however the input is partitioned and however
+many tasks there are. Null and empty texts add only their separator. Only the last sequence is
+filled up with separators. An empty table gives no shards.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 
 from ornispark.llm.bpe import Encoder, read_ranks, share_ranks
 from ornispark.llm.texts import blocks, mixed
-from ornispark.sources.tables import read_table, shared_dir
+from ornispark.sources import model_store as store
+from ornispark.sources.tables import new_work_dir, read_table
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 1024
@@ -50,8 +53,18 @@ def permuted(numbers: np.ndarray, count: int, key: int, rounds: int = 6) -> np.n
     return result.astype(np.int64)
 
 
-def packed_sequences(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Rows (part, number, tokens): sequences of `length` 16-bit ids, numbered within their input partition."""
+def ordered_documents(docs: DataFrame) -> DataFrame:
+    """The texts in an order that only ids and texts decide, in range partitions; copies may be split between them."""
+    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("first_hash"), F.hash("text").alias("second_hash"), F.monotonically_increasing_id().alias("copy"))
+    keys = ["doc_id", "first_hash", "second_hash", "copy"]
+    return marked.repartitionByRange(*keys).sortWithinPartitions(*keys).select("text")
+
+
+def token_chunks(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Rows (part, number, size, tokens): the stream of all documents' 16-bit ids, in order of part and number.
+
+    Every chunk holds `length` ids but the last one of a part.
+    """
     shared = share_ranks(docs.sparkSession, read_ranks(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,10 +72,11 @@ def packed_sequences(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE
         left, number = np.zeros(0, np.uint16), 0
 
         def rows(tokens: np.ndarray) -> pa.RecordBatch:
-            count = len(tokens) // length
-            ends = np.arange(count + 1, dtype=np.int32) * (2 * length)
-            data = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(tokens))])
-            return pa.RecordBatch.from_arrays([pa.array(np.full(count, part)), pa.array(np.arange(number, number + count)), data], names=["part", "number", "tokens"])
+            ends = np.append(np.arange(0, len(tokens), length), len(tokens)).astype(np.int32)
+            count = len(ends) - 1
+            data = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(2 * ends), pa.py_buffer(np.ascontiguousarray(tokens))])
+            columns = [pa.array(np.full(count, part)), pa.array(np.arange(number, number + count)), pa.array(np.diff(ends)), data]
+            return pa.RecordBatch.from_arrays(columns, names=["part", "number", "size", "tokens"])
 
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -74,54 +88,96 @@ def packed_sequences(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE
                     yield rows(tokens[:whole])
                     number += whole // length
         if len(left):
-            yield rows(np.concatenate([left, np.full(length - len(left), SEPARATOR, np.uint16)]))
+            yield rows(left)
+
+    return ordered_documents(docs).mapInArrow(pack, "part bigint, number bigint, size int, tokens binary")
+
 
-    return docs.select("text").mapInArrow(pack, "part bigint, number bigint, tokens binary")
+def sequence_count(chunks: DataFrame, length: int = SEQUENCE_TOKENS) -> int:
+    return -(-(chunks.agg(F.sum("size")).first()[0] or 0) // length)
 
 
-def in_training_order(sequences: DataFrame, key: int = ORDER_KEY) -> DataFrame:
-    """Rows (slot, tokens): each sequence's place in the global order, from 0 without gaps.
+def in_training_order(chunks: DataFrame, length: int = SEQUENCE_TOKENS, key: int = ORDER_KEY) -> DataFrame:
+    """Rows (slot, start, tokens): the pieces of each sequence with its place in the global order, from 0 without gaps.
 
-    Reads `sequences` twice, so they should be written or checkpointed before.
+    A chunk that spans two sequences becomes two pieces; `start` orders them. Reads `chunks`
+    three times, twice only their sizes, so they should be written before.
     """
-    sizes = sequences.groupBy("part").agg(F.count("*").alias("size"))  # a row for each input partition, so small enough to broadcast
+    count = sequence_count(chunks, length)
+    sizes = chunks.groupBy("part").agg(F.sum("size").alias("part_size"))  # a row for each task that wrote chunks, so small enough to broadcast
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    count = sizes.agg(F.sum("size")).first()[0] or 0
+    offsets = sizes.select("part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("offset"))
 
     @F.pandas_udf("bigint")
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), count, key))
 
-    return sequences.join(F.broadcast(offsets), "part").select(slot(F.col("offset") + F.col("number")).alias("slot"), "tokens")
+    placed = chunks.join(F.broadcast(offsets), "part").select((F.col("offset") + F.col("number") * length).alias("start"), "size", "tokens")
+    cut = F.least("size", length - F.col("start") % length).cast("int")  # ids that belong to the sequence in which the chunk starts
+    head = F.struct("start", F.substring("tokens", F.lit(1), 2 * cut).alias("tokens"))
+    tail = F.struct((F.col("start") + cut).alias("start"), F.substring("tokens", 2 * cut + 1, 2 * F.col("size")).alias("tokens"))
+    pieces = placed.select(F.explode(F.when(cut < F.col("size"), F.array(head, tail)).otherwise(F.array(head))).alias("piece")).select("piece.*")
+    return pieces.select(slot(F.floor(F.col("start") / length)).alias("slot"), "start", "tokens")
 
 
-def fixed_stride_shards(ordered: DataFrame, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+def fixed_stride_shards(ordered: DataFrame, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Rows (shard, first_slot, n_sequences, stride, data): the sequence of a slot starts at (slot - first_slot) * stride."""
+    stride = 2 * length
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, first, parts = None, None, []
+        filler = np.full(length, SEPARATOR, np.uint16).tobytes()
+        slot, data = -1, bytearray()
 
         def row() -> pa.RecordBatch:
-            values = [shard, first, len(parts), len(parts[0])]
-            return pa.RecordBatch.from_arrays([*(pa.array([v], pa.int64()) for v in values), pa.array([b"".join(parts)], pa.binary())], names=["shard", "first_slot", "n_sequences", "stride", "data"])
+            shard = slot // shard_sequences
+            values = [shard, shard * shard_sequences, len(data) // stride, stride]
+            return pa.RecordBatch.from_arrays([*(pa.array([v], pa.int64()) for v in values), pa.array([bytes(data)], pa.binary())], names=["shard", "first_slot", "n_sequences", "stride", "data"])
 
         for batch in batches:
-            for slot, tokens in zip(batch.column("slot").to_pylist(), batch.column("tokens").to_pylist()):
-                if slot // shard_sequences != shard:
-                    if parts:
+            for next_slot, tokens in zip(batch.column("slot").to_pylist(), batch.column("tokens").to_pylist()):
+                if next_slot != slot:
+                    data += filler[:-len(data) % stride]
+                    if data and next_slot // shard_sequences != slot // shard_sequences:
                         yield row()
-                    shard, first, parts = slot // shard_sequences, slot, []
-                parts.append(tokens)
-        if parts:
+                        data = bytearray()
+                    slot = next_slot
+                data += tokens
+        if data:
+            data += filler[:-len(data) % stride]
             yield row()
 
-    ranges = ordered.withColumn("shard", F.floor(F.col("slot") / shard_sequences)).repartitionByRange("shard").sortWithinPartitions("slot")
+    ranges = ordered.withColumn("shard", F.floor(F.col("slot") / shard_sequences)).repartitionByRange("shard").sortWithinPartitions("slot", "start")
     return ranges.select("slot", "tokens").mapInArrow(join, "shard bigint, first_slot bigint, n_sequences bigint, stride bigint, data binary")
 
 
+def _stored(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """The rows as a table below `root`, written only if no earlier run has finished it."""
+    spark = rows.sparkSession
+    if not store.table_complete(spark, root, name):
+        staging = f"{root}/_staging/{name}-{uuid.uuid4().hex}"
+        rows.write.option("compression", "zstd").parquet(staging)
+        store.commit_table(spark, staging, root, name)
+    return store.read_table(spark, root, name)
+
+
+def write_training_shards(docs: DataFrame, tokenizer_dir: str, root: str, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, key: int = ORDER_KEY, steps: int = 8) -> DataFrame:
+    """Writes all shards below `root` in up to `steps` tables and returns them; after a stop, the same call goes on.
+
+    Finished tables are kept, so a stop costs one step at most. Each step reads the stored tokens
+    once. Other settings write other tables; other documents need another `root`.
+    """
+    chunks = _stored(token_chunks(docs, tokenizer_dir, length), root, f"tokens-{length}")
+    shards = -(-sequence_count(chunks, length) // shard_sequences)
+    ordered, step = in_training_order(chunks, length, key), max(1, -(-shards // steps))
+    tables = []
+    for first in range(0, max(1, shards), step):
+        within = ordered.filter(F.col("slot").between(first * shard_sequences, (first + step) * shard_sequences - 1))
+        tables.append(f"shards-{length}-{shard_sequences}-{key}-{first}-{first + step}")
+        _stored(fixed_stride_shards(within, length, shard_sequences), root, tables[-1])
+    return docs.sparkSession.read.parquet(*(store.table_path(root, name) for name in tables))
+
+
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as shards of token sequences in training order; TOKENIZER_DIR names the vocabulary's folder."""
-    shared_dir(spark)
-    sequences = packed_sequences(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"]).checkpoint()
-    return fixed_stride_shards(in_training_order(sequences))
+    chunks = token_chunks(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return fixed_stride_shards(in_training_order(_stored(chunks, new_work_dir(spark, "training_order"), "tokens")))

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken
 import xxhash
 
@@ -130,13 +131,36 @@ def test_personal_data_matches_plain_patterns(spark, write_tables):
         assert set(filter(None, spans)) <= set(row["spans"].split(",")) and row["n_email"] == sum(s.startswith("email") for s in spans)
 
 
-def test_training_order_is_a_permutation_with_fixed_stride(spark, write_tables):
+def sequences_by_slot(shards, stride):
+    rows = sorted(shards.collect(), key=lambda s: s["shard"])
+    assert [s["first_slot"] for s in rows] == [50 * k for k in range(len(rows))] and all(s["stride"] == stride and len(s["data"]) == stride * s["n_sequences"] for s in rows)
+    return [bytes(s["data"][k * stride:(k + 1) * stride]) for s in rows for k in range(s["n_sequences"])]
+
+
+def test_training_order_depends_only_on_the_documents(spark, write_tables, tmp_path, monkeypatch):
     for count in (1, 2, 3, 10, 1000, 4097):
         assert sorted(training_order.permuted(np.arange(count), count, 5).tolist()) == list(range(count))
-    docs = spark.read.parquet(write_tables([(i, prose(i)) for i in range(300)]) + "/documents.parquet")
-    packed = training_order.packed_sequences(docs, os.environ["TOKENIZER_DIR"], length=64).checkpoint()
-    shards = training_order.fixed_stride_shards(training_order.in_training_order(packed), shard_sequences=50).orderBy("shard").collect()
-    read = [s["data"][k * s["stride"]:(k + 1) * s["stride"]] for s in shards for k in range(s["n_sequences"])]
-    assert [s["first_slot"] for s in shards] == [50 * k for k in range(len(shards))] and all(s["stride"] == 128 for s in shards)
-    assert sorted(map(bytes, read)) == sorted(bytes(r["tokens"]) for r in packed.collect())
-    assert sum((np.frombuffer(b"".join(read), np.uint16) == training_order.SEPARATOR).tolist()) >= 300
+    texts = [prose(i) for i in range(300)] + [None, ""]
+    docs = spark.read.parquet(write_tables([*enumerate(texts), (7, texts[7])]) + "/documents.parquet")
+    write = lambda docs, root: training_order.write_training_shards(docs, os.environ["TOKENIZER_DIR"], str(tmp_path / root), length=64, shard_sequences=50, steps=2)
+    read = sequences_by_slot(write(docs.repartition(2), "two"), 128)
+
+    commit, done = training_order.store.commit_table, []
+
+    def stop_at_third(spark, staging, root, table):
+        if len(done) == 2:
+            done.append(None)
+            raise RuntimeError("stopped")
+        done.append(table)
+        return commit(spark, staging, root, table)
+
+    monkeypatch.setattr(training_order.store, "commit_table", stop_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        write(docs.repartition(5), "five")
+    assert sequences_by_slot(write(docs.repartition(3), "five"), 128) == read and len(done) == 4 and len(set(done)) == 4
+
+    stream = np.frombuffer(b"".join(read[slot] for slot in training_order.permuted(np.arange(len(read)), len(read), training_order.ORDER_KEY)), np.uint16)
+    words = {rank: word for word, rank in bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).items()}
+    documents = "".join("\0" if i == training_order.SEPARATOR else words[i].decode("latin-1") for i in stream.tolist()).encode("latin-1").decode().split("\0")
+    expected = [*texts[:8], *texts[7:300], "", ""]
+    assert documents[:len(expected)] == expected and not any(documents[len(expected):])

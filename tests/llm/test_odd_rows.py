@@ -16,10 +16,10 @@ def test_one_row_per_document(spark, odd_tables, empty_tables, query):
     assert query(spark, empty_tables).count() == 0
 
 
-def test_whole_chains_take_odd_and_empty_tables(spark, odd_tables, empty_tables):
-    for run in (corpus_pipeline.run, training_order.training_shards):
-        run(spark, odd_tables).collect()
-        assert run(spark, empty_tables).count() == 0
+@pytest.mark.parametrize("run", [corpus_pipeline.run, training_order.training_shards], ids=["pipeline", "training_shards"])
+def test_whole_chains_take_odd_and_empty_tables(spark, odd_tables, empty_tables, run):
+    run(spark, odd_tables).collect()
+    assert run(spark, empty_tables).count() == 0
 
 
 def test_extra_columns_never_clash(spark, odd_tables):
