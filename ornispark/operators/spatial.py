@@ -6,17 +6,16 @@ neighbours), and does one place carry one name (grid-cell name conflicts,
 unification, names within a radius, proximity clusters).
 
 Scale notes:
-- A point's spread is the diameter of its distinct positions. One aggregation
-  keeps, per point, the extreme position in each of DIRECTIONS directions
-  (mergeable `max_by`/`min_by`, so a hot point is combined map-side). The
-  largest distance among them is a lower bound. Where a point has further
-  positions, those too near its centre to beat the bound are discarded and
-  only the rest, on the rim, are compared.
+- A point's spread is the diameter of its distinct positions. Up to
+  FEW_POSITIONS are compared with each other. Where a point has more, a
+  polygon around them, built from the outermost position in each of
+  DIRECTIONS directions (mergeable, so a hot point is combined map-side),
+  tells which could be farthest apart, and only those are compared.
 - Radius and nearest-neighbour searches are equi-joins on cube cells of
   Earth-centred coordinates: one side is expanded to its 27 neighbouring
   cells, so only nearby pairs are ever formed, with no pole or date-line
   cases. The nearest-neighbour search widens the cell in rounds until every
-  query is resolved, checkpointing between rounds.
+  query is resolved, writing what is left between rounds.
 """
 
 from __future__ import annotations
@@ -31,9 +30,11 @@ from ornispark.functions import columns as C
 from ornispark.functions import geo
 from ornispark.functions.ids import stable_id
 from ornispark.schema import MEAN_EARTH_RADIUS_M, POINT_KEY
-from ornispark.sources.tables import shared_dir
+from ornispark.sources.tables import staged
 
-DIRECTIONS = 32
+FEW_POSITIONS = 64
+DIRECTIONS = 64
+RIM_BLOCKS = 16
 DEFAULT_THRESHOLD_M = 100.0
 UNIQUE, CORRECTED, FLAGGED = "unique", "auto_corrected", "flagged"
 
@@ -63,162 +64,103 @@ def prefixed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
 def position_history(df: DataFrame, keys: list[str] = POINT_KEY) -> DataFrame:
     """One row per point and distinct position, with the sorted distinct years it was used."""
-    return (located_rows(df).groupBy(*keys, "latitude", "longitude")
-            .agg(F.array_sort(F.collect_set("year")).alias("years"),
-                 F.count("*").alias("row_count"),
+    yearly = located_rows(df).groupBy(*keys, "latitude", "longitude", "year").agg(F.count("*").alias("n"))
+    return (yearly.groupBy(*keys, "latitude", "longitude")
+            .agg(F.array_sort(F.collect_list("year")).alias("years"),
+                 F.sum("n").alias("row_count"),
                  F.max("year").alias("last_year"))
             .withColumn("years_text", F.array_join(F.transform("years", lambda y: F.format_string("%04d", y)), ";")))
 
 
-# Positions are packed into one bigint (offset micro-degrees of latitude in the high
-# 32 bits, of longitude in the low 32 bits) so that per-point extremes are
-# fixed-width aggregates that hash-aggregate map-side with code generation.
-_OFFSET = 1 << 30
-_PACKABLE = 1073.0
+def _longest(positions: Column) -> Column:
+    """Largest straight-line distance between two structs of three coordinates in a short array."""
+    return F.sqrt(F.array_max(F.transform(positions, lambda a: F.array_max(F.transform(positions, lambda b: _apart2(a, b))))))
 
 
-def _wrapped(lon: Column) -> Column:
-    """The same meridian between -180 and 180 degrees."""
-    return F.when(F.abs(lon) <= 180.0, lon).otherwise(F.pmod(lon + 180.0, F.lit(360.0)) - 180.0)
+def _apart2(a: Column, b: Column) -> Column:
+    return (a["x"] - b["x"]) ** 2 + (a["y"] - b["y"]) ** 2 + (a["z"] - b["z"]) ** 2
 
 
-def _micro(x: Column) -> Column:
-    return F.rint(x * F.lit(1e6)).cast("bigint")
+def _on_tangent_plane(placed: DataFrame, keys: list[str]) -> DataFrame:
+    """The positions turned so that x and y lie in the plane that touches the Earth at their centre, and z points up."""
+    centre = placed.groupBy(*keys).agg(F.array(F.avg("x"), F.avg("y"), F.avg("z")).alias("_up"))
+    length = F.sqrt(sum(F.col("_up")[i] ** 2 for i in range(3)))
+    up = F.when(length > 1.0, F.transform("_up", lambda v: v / length)).otherwise(F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)))
+    u = [F.col("_up")[i] for i in range(3)]
+    side = F.when(F.abs(u[2]) < 0.9, F.array(-u[1], u[0], F.lit(0.0))).otherwise(F.array(F.lit(0.0), -u[2], u[1]))
+    e = [F.col("_side")[i] / F.sqrt(sum(F.col("_side")[j] ** 2 for j in range(3))) for i in range(3)]
+    n = [u[1] * e[2] - u[2] * e[1], u[2] * e[0] - u[0] * e[2], u[0] * e[1] - u[1] * e[0]]
+    frames = centre.withColumn("_up", up).withColumn("_side", side).select(*keys, F.array(*e).alias("_e"), F.array(*n).alias("_n"), "_up")
+    turned = [sum(F.col(c) * F.col(axis)[i] for i, c in enumerate("xyz")).alias(name) for axis, name in (("_e", "x"), ("_n", "y"), ("_up", "z"))]
+    return _join_null_safe(placed, frames, keys).select(*keys, *turned)
 
 
-def pack_position(lat: Column, lon: Column) -> Column:
-    return ((_micro(lat) + F.lit(_OFFSET)) * F.lit(1 << 32)) + (_micro(lon) + F.lit(_OFFSET))
+def _rim_chords(placed: DataFrame, keys: list[str]) -> DataFrame:
+    """The largest straight-line distance (`chord`) of points with many positions.
 
-
-def unpack_latitude(packed: Column) -> Column:
-    return (F.floor(packed / F.lit(1 << 32)) - F.lit(_OFFSET)).cast("double") / F.lit(1e6)
-
-
-def unpack_longitude(packed: Column) -> Column:
-    return (F.pmod(packed, F.lit(1 << 32)) - F.lit(_OFFSET)).cast("double") / F.lit(1e6)
-
-
-def _direction_extremes(lat: Column, lon: Column, packed: Column) -> list[Column]:
-    """Extreme positions in DIRECTIONS directions of a local plane (east scaled by cos(latitude))."""
-    out = []
-    east = lon * F.cos(F.radians(lat))
-    for k in range(DIRECTIONS):
-        t = math.pi * k / DIRECTIONS
-        proj = east * F.lit(math.cos(t)) + lat * F.lit(math.sin(t))
-        out.append(F.max_by(packed, proj))
-        out.append(F.min_by(packed, proj))
-    return out
-
-
-def _max_pair_chord(cands: Column) -> Column:
-    """Largest straight-line distance between two packed positions of an array."""
-    xyz = F.transform(cands, lambda c: F.struct(*[v.alias(n) for v, n in zip(
-        geo.ecef(unpack_latitude(c), unpack_longitude(c)), ("x", "y", "z"))]))
-
-    def chord2(a, b):
-        return (a["x"] - b["x"]) ** 2 + (a["y"] - b["y"]) ** 2 + (a["z"] - b["z"]) ** 2
-
-    longest = F.array_max(F.transform(xyz, lambda a: F.array_max(F.transform(xyz, lambda b: chord2(a, b)))))
-    return F.sqrt(longest)
-
-
-def _has_rim() -> Column:
-    """Whether a point has positions beside its extremes."""
-    return ~F.col("_bad_lat") & (F.size("_cands") < F.col("position_count"))
-
-
-def _rim_chords(positions: DataFrame, extremes: DataFrame, keys: list[str]) -> DataFrame:
-    """The largest straight-line distance (`_rim`) of points with positions beside their extremes.
-
-    No position is farther from another than its distance to the centre plus the largest such
-    distance, so positions for which that sum stays below the known bound `_chord` are left out.
+    The outermost positions in DIRECTIONS directions give a distance that is reached, and the
+    tangents through them form a polygon around all positions. No position is farther from another
+    than from the polygon's farthest corner, so only positions for which that is far enough are compared.
     """
-    centre = extremes.filter(_has_rim()).select(
-        *keys, "_chord", "_x", "_y", "_z")
+    plane = _on_tangent_plane(placed, keys)
+    step = 2 * math.pi / DIRECTIONS
+    outward = F.col("x") * F.cos(F.col("k") * step) + F.col("y") * F.sin(F.col("k") * step)
+    outermost = plane.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(DIRECTIONS - 1)))).groupBy(*keys, "k").agg(
+        F.max(F.struct(outward.alias("reach"), "x", "y", "z")).alias("top"), (F.max("z") - F.min("z")).alias("height"))
+    bounds = outermost.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("k", "top"))).alias("tops"), F.max("height").alias("height"))
+
+    def corner(this: Column, i: Column) -> Column:
+        reach, following = this["top"]["reach"], F.col("tops")[(i + 1) % DIRECTIONS]["top"]["reach"]
+        x = (reach * F.sin((i + 1) * step) - following * F.sin(i * step)) / math.sin(step)
+        y = (following * F.cos(i * step) - reach * F.cos((i + 1) * step)) / math.sin(step)
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    bounds = bounds.select(*keys, "height", F.transform("tops", corner).alias("corners"), F.transform("tops", lambda t: t["top"]).alias("tops"))
+    bounds = bounds.select(*keys, "height", "corners", _longest(F.col("tops")).alias("known"))
+    farthest2 = F.array_max(F.transform("corners", lambda c: (F.col("x") - c["x"]) ** 2 + (F.col("y") - c["y"]) ** 2)) + F.col("height") ** 2
+    rim = _join_null_safe(plane, bounds, keys).filter(farthest2 >= F.col("known") ** 2 * (1 - 1e-9)).select(*keys, F.struct("x", "y", "z").alias("p"))
+    # A point's pairs are spread over several tasks: each position meets one block of the others at a time.
+    one = rim.withColumn("block", F.pmod(F.xxhash64("p"), F.lit(RIM_BLOCKS)))
+    other = rim.withColumnRenamed("p", "q").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(RIM_BLOCKS - 1)).cast("array<bigint>")))
+    return _join_null_safe(one, other, [*keys, "block"]).groupBy(*keys).agg(F.sqrt(F.max(_apart2(F.col("p"), F.col("q")))).alias("chord"))
+
+
+def _spreads(history: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """The largest distance in metres between two positions (`spread_m`) of each point with several, all on Earth."""
     x, y, z = geo.ecef(F.col("latitude"), F.col("longitude"))
-    placed = _join_null_safe(positions.select(*keys, x.alias("px"), y.alias("py"), z.alias("pz")), centre, keys)
-    placed = placed.withColumn("_out", F.sqrt(
-        (F.col("px") - F.col("_x")) ** 2 + (F.col("py") - F.col("_y")) ** 2 + (F.col("pz") - F.col("_z")) ** 2))
-    reach = placed.groupBy(*keys).agg(F.max("_out").alias("_reach"))
-    rim = _join_null_safe(placed, reach, keys).filter(F.col("_out") + F.col("_reach") >= F.col("_chord")).select(
-        *keys, "px", "py", "pz")
-    other = rim.withColumnsRenamed({"px": "qx", "py": "qy", "pz": "qz"})
-    chord2 = (F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2 + (F.col("pz") - F.col("qz")) ** 2
-    return _join_null_safe(rim, other, keys).groupBy(*keys).agg(F.sqrt(F.max(chord2)).alias("_rim"))
-
-
-# Ordering key of the latest position: greatest year, then smallest latitude, then longitude,
-# as one decimal so that the choice is a fixed-width max.
-_TEN10 = 10 ** 10
-
-
-def _latest_key(year: Column, lat: Column, lon: Column) -> Column:
-    d = "decimal(38,0)"
-    return (year.cast(d) * F.lit(_TEN10).cast(d) * F.lit(_TEN10).cast(d)
-            + (F.lit(_TEN10 - 1) - (_micro(lat) + F.lit(_OFFSET))).cast(d) * F.lit(_TEN10).cast(d)
-            + (F.lit(_TEN10 - 1) - (_micro(lon) + F.lit(_OFFSET))).cast(d))
+    several = points.filter((F.col("position_count") > 1) & ~F.col("_bad_lat")).select(*keys, "position_count")
+    placed = _join_null_safe(history.select(*keys, x.alias("x"), y.alias("y"), z.alias("z")), several, keys)
+    many = F.col("position_count") > FEW_POSITIONS
+    chords = placed.filter(~many).groupBy(*keys).agg(F.collect_list(F.struct("x", "y", "z")).alias("all")).select(*keys, _longest(F.col("all")).alias("chord"))
+    if not several.filter(many).isEmpty():
+        chords = chords.unionByName(_rim_chords(placed.filter(many).select(*keys, "x", "y", "z"), keys))
+    return chords.select(*keys, geo.chord_to_arc(F.col("chord")).alias("spread_m"))
 
 
-def _decode_latest(key: Column) -> tuple[Column, Column, Column]:
-    d = "decimal(38,0)"
-    ten = F.lit(_TEN10).cast(d)
-    year = F.floor(key / (ten * ten)).cast("int")
-    lat_u = F.lit(_TEN10 - 1) - F.pmod(F.floor(key / ten).cast(d), ten).cast("bigint")
-    lon_u = F.lit(_TEN10 - 1) - F.pmod(key, ten).cast("bigint")
-    return ((lat_u - F.lit(_OFFSET)).cast("double") / F.lit(1e6),
-            (lon_u - F.lit(_OFFSET)).cast("double") / F.lit(1e6), year)
-
-
-def point_summary(df: DataFrame, keys: list[str] = POINT_KEY, threshold_m: float = DEFAULT_THRESHOLD_M) -> DataFrame:
+def point_summary(df: DataFrame, keys: list[str] = POINT_KEY, threshold_m: float = DEFAULT_THRESHOLD_M,
+                  history: DataFrame | None = None) -> DataFrame:
     """One row per point with located rows: positions, spread, class and the latest position.
 
     Columns: position_count, row_count, years, spread_m (null for one position or a
     latitude beyond +-90), point_class, chosen_latitude/longitude/year (the located
     row with the greatest year, ties to the smallest latitude, then longitude).
 
-    Rows are first reduced to distinct positions; the point level then works on
-    fixed-width aggregates only.
+    The survey is read once and reduced to its distinct positions, from which all
+    else follows; pass them as `history` where they are already written.
     """
-    shared_dir(df.sparkSession)
-    lat, lon = F.col("latitude"), F.col("longitude")
-    # The survey is read once; all that follows starts from its distinct positions.
-    positions = located_rows(df).groupBy(*keys, "latitude", "longitude").agg(
-        F.count("*").alias("n"), F.max("year").alias("last_year"), F.collect_set("year").alias("used")).checkpoint()
-    packable = (F.abs(lat) <= _PACKABLE) & (F.abs(lon) <= _PACKABLE)
-    good = geo.valid_latitude(lat)
-    east = _wrapped(lon)
-    packed = F.when(good, pack_position(lat, east))
-    centre = [F.avg(F.when(good, c)).alias(n) for c, n in zip(geo.ecef(lat, lon), ("_x", "_y", "_z"))]
-    agg = positions.groupBy(*keys).agg(
+    history = history if history is not None else staged(position_history(df, keys), "positions")
+    points = staged(history.groupBy(*keys).agg(
         F.count("*").cast("int").alias("position_count"),
-        F.sum("n").alias("row_count"),
-        F.max(~good).alias("_bad_lat"),
-        F.max(F.when(packable, _latest_key(F.col("last_year"), lat, lon))).alias("_latest"),
-        F.array(*_direction_extremes(F.when(good, lat), F.when(good, east), packed)).alias("_cands"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("used")))).alias("years"),
-        *centre,
-    ).withColumn("_cands", F.array_distinct(F.filter("_cands", lambda c: c.isNotNull()))).withColumn(
-        "_chord", _max_pair_chord(F.col("_cands"))).withColumn("_rim", F.lit(0.0)).checkpoint()
-    if not agg.filter(_has_rim()).isEmpty():
-        agg = _join_null_safe(agg.drop("_rim"), _rim_chords(positions, agg, keys), keys, "left")
-    # Positions too far out of range to pack (garbage coordinates) are rare; their latest is found apart.
-    odd = positions.filter(~packable).groupBy(*keys).agg(
-        F.max(F.struct(F.col("last_year").alias("yr"), (-lat).alias("nla"), (-lon).alias("nlo"))).alias("_u"))
-    agg = _join_null_safe(agg, odd, keys, "left")
-    spread = F.when((F.col("position_count") > 1) & ~F.col("_bad_lat"),
-                    geo.chord_to_arc(F.greatest("_chord", "_rim")))
+        F.sum("row_count").alias("row_count"),
+        F.max(~geo.valid_latitude(F.col("latitude"))).alias("_bad_lat"),
+        F.max(F.struct(F.col("last_year").alias("year"), (-F.col("latitude")).alias("south"), (-F.col("longitude")).alias("west"))).alias("_latest"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("years")))).alias("years")), "points")
     cls = (F.when(F.col("position_count") == 1, F.lit(UNIQUE))
            .when(F.col("_bad_lat") | (F.col("spread_m") > F.lit(threshold_m)), F.lit(FLAGGED))
            .otherwise(F.lit(CORRECTED)))
-    c_lat, c_lon, c_year = _decode_latest(F.col("_latest"))
-    u = F.col("_u")
-    use_odd = u.isNotNull() & (c_year.isNull() | (F.struct(u["yr"], u["nla"], u["nlo"])
-                                                  > F.struct(c_year, -c_lat, -c_lon)))
-    return (agg.withColumn("spread_m", spread).withColumn("point_class", cls)
-            .withColumns({"chosen_latitude": F.when(use_odd, -u["nla"]).otherwise(c_lat),
-                          "chosen_longitude": F.when(use_odd, -u["nlo"]).otherwise(c_lon),
-                          "chosen_year": F.when(use_odd, u["yr"]).otherwise(c_year)})
-            .drop("_bad_lat", "_latest", "_u", "_cands", "_chord", "_rim", "_x", "_y", "_z"))
+    return (_join_null_safe(points, _spreads(history, points, keys), keys, "left").withColumns({
+        "point_class": cls, "chosen_latitude": -F.col("_latest.south"), "chosen_longitude": -F.col("_latest.west"),
+        "chosen_year": F.col("_latest.year")}).drop("_bad_lat", "_latest"))
 
 
 def position_spread(df: DataFrame, keys: list[str] = POINT_KEY) -> DataFrame:
@@ -246,12 +188,12 @@ def snap_audit(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys: li
 
 
 def flagged_points(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys: list[str] = POINT_KEY,
-                   summary: DataFrame | None = None) -> DataFrame:
+                   summary: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
     """Each flagged point with its spread, counts and every position with its years."""
-    summary = summary if summary is not None else point_summary(df, keys, threshold_m)
+    history = history if history is not None else staged(position_history(df, keys), "positions")
+    summary = summary if summary is not None else point_summary(df, keys, threshold_m, history)
     summary = summary.filter(F.col("point_class") == FLAGGED)
-    hist = position_history(df, keys)
-    flagged_hist = _semi_null_safe(hist, summary.select(*keys), keys)
+    flagged_hist = _semi_null_safe(history, summary.select(*keys), keys)
     positions = flagged_hist.groupBy(*keys).agg(F.array_sort(F.collect_list(
         F.struct("latitude", "longitude", "years"))).alias("positions"))
     return _join_null_safe(summary.select(*keys, "spread_m", "position_count", "row_count"), positions, keys, "left")
@@ -287,7 +229,8 @@ def clean_point_positions(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_
     if "orig_lat" not in rows.columns:
         rows = rows.withColumns({"orig_lat": F.col("lat"), "orig_lon": F.col("lon")})
     # One row per point, reused by the cleaned rows and all three reports: computed once, lineage cut.
-    summary = point_summary(rows, keys, threshold_m).checkpoint()
+    history = staged(position_history(rows, keys), "positions")
+    summary = staged(point_summary(rows, keys, threshold_m, history), "point_summary")
     cls = summary.select(*keys, "point_class", "chosen_latitude", "chosen_longitude")
     has = C.located()
     joined = rows.withColumn("_located", has)
@@ -302,7 +245,7 @@ def clean_point_positions(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_
     extra = ["_located", "chosen_latitude", "chosen_longitude", *[f"_c_{k}" for k in keys]]
     kept = out.filter(~is_flagged).drop(*extra)
     dropped = out.filter(is_flagged).drop(*extra)
-    return CleanedPositions(rows=kept, dropped=dropped, flagged=flagged_points(rows, threshold_m, keys, summary),
+    return CleanedPositions(rows=kept, dropped=dropped, flagged=flagged_points(rows, threshold_m, keys, summary, history),
                             audit=snap_audit(rows, threshold_m, keys, summary),
                             summary=cleaning_summary_from(rows, summary))
 
@@ -583,11 +526,11 @@ def nearest_points(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys
     cells around them; a query is resolved once its best candidate lies
     within the cell side, and the rest are retried with a wider cell.
     """
-    rows = located_rows(df)
-    flagged = point_summary(rows, keys, threshold_m).filter(F.col("point_class") == FLAGGED).select(*keys)
-    positions = rows.select(*keys, "latitude", "longitude").distinct()
+    history = staged(position_history(df, keys), "positions")
+    flagged = point_summary(df, keys, threshold_m, history).filter(F.col("point_class") == FLAGGED).select(*keys)
+    positions = history.select(*keys, "latitude", "longitude")
     queries, cands = _semi_null_safe(positions, flagged, keys), positions
-    q = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns]).checkpoint()
+    q = staged(queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns]), "unresolved")
     c_all = cands.select(*[F.col(c).alias(f"c_{c}") for c in cands.columns])
     xyz_q = geo.sphere_xyz(F.col("q_latitude"), F.col("q_longitude"))
     xyz_c = geo.sphere_xyz(F.col("c_latitude"), F.col("c_longitude"))
@@ -614,12 +557,12 @@ def nearest_points(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, keys
             F.struct(F.col("_d"), F.col("c_unit"), F.col("c_site"), F.col("c_point_name"), F.col("c_latitude"),
                      F.col("c_longitude"))).alias("_b"))
         reach = geo.chord_to_arc(F.lit(side))
-        ok = best.filter(F.lit(final) | (F.col("_b.d") <= reach)).checkpoint()
+        ok = staged(best.filter(F.lit(final) | (F.col("_b.d") <= reach)), "nearest")
         resolved.append(ok)
         if final:
             break
         okj = ok.select(*[F.col(c).alias(f"_o_{c}") for c in qk])
-        q = q.join(okj, null_safe_on(q, okj, qk, "_o_"), "left_anti").checkpoint()
+        q = staged(q.join(okj, null_safe_on(q, okj, qk, "_o_"), "left_anti"), "unresolved")
         if q.isEmpty():
             break
         side = min(side * growth, 2.0 * MEAN_EARTH_RADIUS_M)
