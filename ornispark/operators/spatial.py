@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ornispark.functions import columns as C
 from ornispark.functions import geo
-from ornispark.functions.ids import stable_id
+from ornispark.operators.clusters import proximity_groups
 from ornispark.schema import MEAN_EARTH_RADIUS_M, POINT_KEY
 from ornispark.sources.tables import staged
 
@@ -440,28 +440,14 @@ def unify_names_within_radius(df: DataFrame, radius_m: float = 100.0, keys: list
 def point_proximity_clusters(df: DataFrame, radius_m: float = 100.0, keys: list[str] = POINT_KEY) -> DataFrame:
     """Connected groups of points linked by chains of neighbours within the radius.
 
-    Components come from min-label propagation over the link edges; each round
-    is checkpointed and the loop stops when no label changes.
+    A point beyond the poles has no neighbours and is a cluster of its own.
     """
-    pts = latest_positions(df, keys).withColumn("node", stable_id("survey_point", *keys))
-    pairs = pairs_within(pts, radius_m, [], keys)
-    edges = pairs.select(F.col("a_node").alias("src"), F.col("b_node").alias("dst")).filter(
-        F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = pts.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        incoming = edges.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.min("l").alias("nl"))
-        nxt = labels.join(incoming, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed")).checkpoint()
-        changed = not nxt.filter(F.col("_changed")).isEmpty()
-        labels = nxt.drop("_changed")
-        if not changed:
-            break
-    named = pts.join(labels, "node")
-    comp = named.groupBy("label").agg(F.count("*").cast("int").alias("cluster_size"),
-                                      F.min("point_name").alias("cluster_first"))
-    return named.join(comp, "label").select(*keys, "cluster_size", "cluster_first")
+    pts = staged(proximity_groups(latest_positions(df, keys), radius_m), "clustered_points")
+    clusters = pts.filter(F.col("cluster").isNotNull()).groupBy("cluster").agg(
+        F.count("*").cast("int").alias("cluster_size"), F.min("point_name").alias("cluster_first"))
+    return pts.join(clusters, "cluster", "left").select(
+        *keys, F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+        F.when(F.col("cluster").isNull(), F.col("point_name")).otherwise(F.col("cluster_first")).alias("cluster_first"))
 
 
 def split_moved_points(df: DataFrame, radius_m: float = 100.0, keys: list[str] = POINT_KEY) -> DataFrame:

@@ -274,6 +274,28 @@ def test_radius_names_take_one_hop(spark):
     assert clusters == {"A": (3, "A"), "B": (3, "A"), "C": (3, "A")}
 
 
+def test_clusters_equal_chains_of_close_pairs(spark):
+    pick = np.random.default_rng(5)
+    dense = [(31.0 + a, 35.0 + b) for a, b in pick.uniform(0, 2e-3, (250, 2))]
+    chain = [(32.0 + i * 8.5e-4, 35.0) for i in range(60)]
+    sparse = [(33.0 + a, 35.0 + b) for a, b in pick.uniform(0, 1.5e-2, (250, 2))]
+    places = [(round(a, 6), round(b, 6)) for a, b in [*dense, *chain, *sparse, (95.0, 35.0), (95.0, 35.0)]]
+    df = survey(spark, [{"point_name": f"P{i:03d}", "lat": str(a), "lon": str(b)} for i, (a, b) in enumerate(places)])
+    lat, lon = np.radians(np.array(places)).T
+    n = WGS84_A / np.sqrt(1 - E2 * np.sin(lat) ** 2)
+    xyz = np.stack([n * np.cos(lat) * np.cos(lon), n * np.cos(lat) * np.sin(lon), n * (1 - E2) * np.sin(lat)], axis=1)
+    near = np.linalg.norm(xyz[:, None] - xyz[None], axis=2) <= 100.0
+    near[-2:] = near[:, -2:] = False
+    label = np.arange(len(places))
+    while True:
+        least = np.minimum(label, np.where(near, label[None], len(places)).min(axis=1))
+        if (least == label).all():
+            break
+        label = least
+    expected = {f"P{i:03d}": (int((label == own).sum()), f"P{own:03d}") for i, own in enumerate(label)}
+    assert {r.point_name: (r.cluster_size, r.cluster_first) for r in S.point_proximity_clusters(df).collect()} == expected
+
+
 def test_white_space_of_any_kind_is_trimmed(spark):
     df = survey(spark, [{"lat": "\t31.5 ", "lon": "35.0\n", "notes": "\t"}])
     assert C.with_coordinates(df).select("latitude", "longitude").collect() == [(31.5, 35.0)]
