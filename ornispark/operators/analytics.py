@@ -201,28 +201,25 @@ def diff_datasets(left: DataFrame, right: DataFrame, ignore: tuple[str, ...] = (
     Rows match when all shared columns except `ignore` are equal, nulls equal,
     with coordinates compared as numbers rounded to six places (text that is
     not a number compared as text). A row on the left matched by m rows on the
-    right counts m times in `both`. Each side is first reduced to counts per
-    distinct signature, so duplicates never multiply into pairs.
+    right counts m times in `both`. Only a digest of each row is shuffled, and
+    rows are counted per digest, so duplicates never multiply into pairs.
     """
     cols = [c for c in left.columns if c in right.columns and c not in ignore]
 
-    def signature(df: DataFrame) -> DataFrame:
-        sel = []
+    def digests(df: DataFrame, side: int) -> DataFrame:
+        values = []
         for c in cols:
             if c in coords:
-                num = C.coordinate(F.col(c))
-                sel += [num.alias(f"{c}__num"), F.when(num.isNull(), F.col(c)).alias(f"{c}__text")]
+                number = C.coordinate(F.col(c)) + F.lit(0.0)  # -0.0 equals 0.0
+                values += [number.cast("string"), F.when(number.isNull(), F.col(c).cast("string"))]
             else:
-                sel.append(F.col(c))
-        return df.select(*sel)
-
-    lsig, rsig = signature(left), signature(right)
-    lc = lsig.groupBy(F.struct(*lsig.columns).alias("_sig")).agg(F.count("*").alias("_m"))
-    rc = rsig.groupBy(F.struct(*rsig.columns).alias("_rsig")).agg(F.count("*").alias("_n"))
-    j = lc.join(rc, lc["_sig"].eqNullSafe(rc["_rsig"]), "full_outer")
-    m, n = F.coalesce(F.col("_m"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0))
-    totals = j.agg(F.sum(m * n).alias("both"), F.sum(F.when(n == 0, m)).alias("left_only"),
-                   F.sum(F.when(m == 0, n)).alias("right_only"))
+                values.append(F.col(c).cast("string"))
+        row = F.to_json(F.array(*values))  # keeps nulls and the bounds between values
+        return df.select(F.unhex(F.sha2(row, 256)).alias("row"), F.lit(1 - side).alias("m"), F.lit(side).alias("n"))
+
+    counts = digests(left, 0).union(digests(right, 1)).groupBy("row").agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
+    totals = counts.agg(F.sum(F.col("m") * F.col("n")).alias("both"), F.sum(F.when(F.col("n") == 0, F.col("m"))).alias("left_only"),
+                        F.sum(F.when(F.col("m") == 0, F.col("n"))).alias("right_only"))
     return totals.selectExpr(
         "stack(3, 'both', cast(coalesce(both, 0) as bigint), 'left_only', cast(coalesce(left_only, 0) as bigint),"
         " 'right_only', cast(coalesce(right_only, 0) as bigint)) as (side, row_count)")

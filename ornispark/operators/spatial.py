@@ -322,8 +322,9 @@ def name_conflicts(df: DataFrame, precision: float = 1e-4) -> DataFrame:
     return cell_targets(df, precision).filter(F.col("name_count") > 1).select(*CELL, "name_count", "row_count")
 
 
-def name_audit(df: DataFrame, precision: float = 1e-4) -> DataFrame:
-    t = cell_targets(df, precision).filter(F.col("name_count") > 1)
+def name_audit(df: DataFrame, precision: float = 1e-4, targets: DataFrame | None = None) -> DataFrame:
+    """Each conflict cell's old names, its new name and position, and the rows renamed; `targets` are used where already computed."""
+    t = (targets if targets is not None else cell_targets(df, precision)).filter(F.col("name_count") > 1)
     return t.select(
         *CELL,
         F.filter("names", lambda n: n != F.col("target.name")).alias("old_names"),
@@ -343,7 +344,8 @@ class UnifiedNames:
 def unify_point_names(df: DataFrame, precision: float = 1e-4) -> UnifiedNames:
     """Gives every row of a conflict cell the name and position of the cell's most recent point."""
     rows = _with_coords(df).withColumns(cell_columns(precision))
-    t = (cell_targets(df, precision).filter(F.col("name_count") > 1)
+    targets = staged(cell_targets(df, precision).filter(F.col("name_count") > 1), "cell_targets")
+    t = (targets
          .select(*[F.col(c).alias(f"_t_{c}") for c in CELL], F.col("target.name").alias("_t_name"),
                  F.col("target.la").alias("_t_lat"), F.col("target.lo").alias("_t_lon")))
     cond = None
@@ -358,7 +360,7 @@ def unify_point_names(df: DataFrame, precision: float = 1e-4) -> UnifiedNames:
         "latitude": F.when(hit, F.col("_t_lat")).otherwise(F.col("latitude")),
         "longitude": F.when(hit, F.col("_t_lon")).otherwise(F.col("longitude")),
     }).drop(*[f"_t_{c}" for c in CELL], "_t_name", "_t_lat", "_t_lon", "cell_lat", "cell_lon")
-    return UnifiedNames(rows=out, audit=name_audit(df, precision), cross_site=cross_site_conflicts(df, precision))
+    return UnifiedNames(rows=out, audit=name_audit(df, precision, targets), cross_site=cross_site_conflicts(df, precision))
 
 
 def cross_site_conflicts(df: DataFrame, precision: float = 1e-4) -> DataFrame:

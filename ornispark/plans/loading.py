@@ -111,8 +111,9 @@ def load_monitoring_model(spark: SparkSession, survey: DataFrame, taxa: DataFram
     `tables` limits the load to some tables (their parents must be complete).
     Rejected observations and points without a position are written beside
     the model. Returns (table_name, row_count) of the tables present.
+
+    Each table reads the columns it needs from `survey`, so a survey that is costly to compute should be written before.
     """
-    survey = survey.persist()
     specs = model_specs(survey, taxa, breeding, year)
     pending = [n for n in specs if (tables is None or n in tables) and not store.table_complete(spark, root, n)]
     # Staged tables are invisible until committed, so all pending tables are staged and checked
@@ -133,7 +134,6 @@ def load_monitoring_model(spark: SparkSession, survey: DataFrame, taxa: DataFram
             pts = store.read_table(spark, root, "monitoring_point")
             store.write_table(spark, pts.filter(F.col("latitude").isNull() | F.col("longitude").isNull()), root,
                               "point_without_position")
-    survey.unpersist()
     return table_counts(spark, root, MONITORING_TABLES + ["rejected_observation"])
 
 
