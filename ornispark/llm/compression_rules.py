@@ -29,6 +29,10 @@ NOT_NEWLINE = ~byte_set((0x0A, 0x0A))
 #: Smallest and largest ratio of compressed to plain bytes, by the least length in bytes.
 #: Texts under 128 bytes aren't judged: the compressed frame's own bytes would decide.
 RATIO_BANDS = ((128, 0.40, 0.98), (256, 0.32, 0.90), (512, 0.30, 0.82), (1024, 0.26, 0.78), (4096, 0.22, 0.76), (16384, 0.18, 0.75))
+#: From this many bytes on, text that is nearly all ASCII must compress to this ratio. Prose of that
+#: length reaches 0.46; lists of hexadecimal hashes stay above 0.51. Other scripts need more bytes
+#: for a letter and shorter texts overlap, so the bands alone judge them.
+ASCII_LIMIT = (8192, 0.50)
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,7 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     bands: tuple[tuple[int, float, float], ...] = RATIO_BANDS
+    ascii_limit: tuple[int, float] = ASCII_LIMIT
     chunk_bytes: int = 1024
     bad_chunks: float = 0.25
     level: int = 3
@@ -98,6 +103,11 @@ def _outside(ratio: float, size: int, bands: tuple[tuple[int, float, float], ...
     return False
 
 
+def _too_random(text: bytes, ratio: float, limit: tuple[int, float]) -> bool:
+    """Whether a long text of nearly only ASCII compresses worse than prose does."""
+    return len(text) >= limit[0] and ratio > limit[1] and np.mean(np.frombuffer(text, np.uint8) < 0x80) > 0.9
+
+
 def compression(text: bytes, rules: Rules, compressor: zstandard.ZstdCompressor) -> tuple[float | None, float, bool]:
     """The ratio of the whole text, the share of its chunks outside their band, and the verdict."""
     if not text:
@@ -109,7 +119,8 @@ def compression(text: bytes, rules: Rules, compressor: zstandard.ZstdCompressor)
     view, count = memoryview(text), len(text) // size
     ends = [*range(size, count * size, size), len(text)]  # what is left over joins the last chunk
     bad = sum(_outside(len(compressor.compress(view[a:b])) / (b - a), b - a, rules.bands) for a, b in zip([0, *ends], ends)) / count
-    return ratio, bad, not _outside(ratio, len(text), rules.bands) and bad <= rules.bad_chunks
+    good = not _outside(ratio, len(text), rules.bands) and not _too_random(text, ratio, rules.ascii_limit)
+    return ratio, bad, good and bad <= rules.bad_chunks
 
 
 def judge_texts(docs: DataFrame, rules: Rules = Rules(), keep: list[str] | None = None, column: str = "text") -> DataFrame:

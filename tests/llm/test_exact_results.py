@@ -1,5 +1,6 @@
 """Operators with one right answer, against plain versions of their rules."""
 
+import base64
 import collections
 import hashlib
 import os
@@ -40,11 +41,13 @@ def test_text_statistics_match_plain_counts():
 
 
 def test_compression_rejects_repetition_and_noise_but_keeps_prose(spark, write_tables):
-    noise = " ".join(random.Random(2).randbytes(6).hex() + chr(random.Random(i).randint(0x4E00, 0x9000)) * 3 for i in range(400))
     repeated = " ".join(f"{i % 7}{'word' * (i % 3 + 1)}" for i in range(3000))
-    folder = write_tables([(1, prose(1, words=400)), (2, repeated), (3, " ".join(os.urandom(9).hex() for _ in range(10)) + noise)])
+    hashes = "\n".join(hashlib.sha256(b"%d" % i).hexdigest() for i in range(200))  # made-up list of checksums
+    encoded = "\n".join(base64.b64encode(random.Random(i).randbytes(36)).decode() for i in range(200))
+    chinese = "，".join("".join(chr(0x4E00 + int(900 * random.Random(i * 9 + k).random() ** 2)) for k in range(9)) + " " for i in range(600))
+    folder = write_tables(list(enumerate([prose(1, words=400), prose(2, words=9000), prose(3, "fr", 9000), chinese, repeated, hashes, encoded])))
     kept = {r["doc_id"]: r["kept"] for r in compression_rules.document_quality_rules(spark, folder).collect()}
-    assert kept[1] and not kept[2]
+    assert kept == {0: True, 1: True, 2: True, 3: True, 4: False, 5: False, 6: False}
 
 
 def test_tokens_match_the_library_and_decode_to_the_text(spark):
