@@ -290,21 +290,22 @@ def cell_columns(precision: float = 1e-4) -> dict[str, Column]:
 CELL = ["unit", "site", "cell_lat", "cell_lon"]
 
 
-def _cell_rows(df: DataFrame, precision: float) -> DataFrame:
+def cell_places(df: DataFrame, precision: float = 1e-4) -> DataFrame:
+    """Each point name's distinct positions and years within a grid cell, with their rows (`n`)."""
     return (located_rows(df).filter(F.col("unit").isNotNull() & F.col("site").isNotNull())
+            .groupBy("unit", "site", "point_name", "year", "latitude", "longitude").agg(F.count("*").alias("n"))
             .withColumns(cell_columns(precision)))
 
 
-def cell_targets(df: DataFrame, precision: float = 1e-4) -> DataFrame:
+def cell_targets(places: DataFrame) -> DataFrame:
     """Per cell: distinct names, row counts and the target (latest year, then name, latitude, longitude).
 
     Two aggregation levels, (cell, name) then cell, so no cell is ever
     materialised as a list of rows.
     """
-    rows = _cell_rows(df, precision)
     lat, lon = F.col("latitude"), F.col("longitude")
-    per_name = rows.groupBy(*CELL, "point_name").agg(
-        F.count("*").alias("n"),
+    per_name = places.groupBy(*CELL, "point_name").agg(
+        F.sum("n").alias("n"),
         F.min_by(F.struct(F.col("year").alias("yr"), lat.alias("la"), lon.alias("lo")),
                  F.struct((-F.col("year")).alias("ny"), lat, lon)).alias("best"))
     return per_name.groupBy(*CELL).agg(
@@ -318,13 +319,20 @@ def cell_targets(df: DataFrame, precision: float = 1e-4) -> DataFrame:
     )
 
 
+def _conflict_targets(places: DataFrame) -> DataFrame:
+    return cell_targets(places).filter(F.col("name_count") > 1)
+
+
 def name_conflicts(df: DataFrame, precision: float = 1e-4) -> DataFrame:
-    return cell_targets(df, precision).filter(F.col("name_count") > 1).select(*CELL, "name_count", "row_count")
+    return _conflict_targets(cell_places(df, precision)).select(*CELL, "name_count", "row_count")
+
 
+def name_audit(df: DataFrame, precision: float = 1e-4) -> DataFrame:
+    """Each conflict cell's old names, its new name and position, and the rows renamed."""
+    return _audit(_conflict_targets(cell_places(df, precision)))
 
-def name_audit(df: DataFrame, precision: float = 1e-4, targets: DataFrame | None = None) -> DataFrame:
-    """Each conflict cell's old names, its new name and position, and the rows renamed; `targets` are used where already computed."""
-    t = (targets if targets is not None else cell_targets(df, precision)).filter(F.col("name_count") > 1)
+
+def _audit(t: DataFrame) -> DataFrame:
     return t.select(
         *CELL,
         F.filter("names", lambda n: n != F.col("target.name")).alias("old_names"),
@@ -344,7 +352,8 @@ class UnifiedNames:
 def unify_point_names(df: DataFrame, precision: float = 1e-4) -> UnifiedNames:
     """Gives every row of a conflict cell the name and position of the cell's most recent point."""
     rows = _with_coords(df).withColumns(cell_columns(precision))
-    targets = staged(cell_targets(df, precision).filter(F.col("name_count") > 1), "cell_targets")
+    places = staged(cell_places(df, precision), "cell_places")
+    targets = staged(_conflict_targets(places), "cell_targets")
     t = (targets
          .select(*[F.col(c).alias(f"_t_{c}") for c in CELL], F.col("target.name").alias("_t_name"),
                  F.col("target.la").alias("_t_lat"), F.col("target.lo").alias("_t_lon")))
@@ -360,13 +369,16 @@ def unify_point_names(df: DataFrame, precision: float = 1e-4) -> UnifiedNames:
         "latitude": F.when(hit, F.col("_t_lat")).otherwise(F.col("latitude")),
         "longitude": F.when(hit, F.col("_t_lon")).otherwise(F.col("longitude")),
     }).drop(*[f"_t_{c}" for c in CELL], "_t_name", "_t_lat", "_t_lon", "cell_lat", "cell_lon")
-    return UnifiedNames(rows=out, audit=name_audit(df, precision, targets), cross_site=cross_site_conflicts(df, precision))
+    return UnifiedNames(rows=out, audit=_audit(targets), cross_site=_shared_cells(places))
 
 
 def cross_site_conflicts(df: DataFrame, precision: float = 1e-4) -> DataFrame:
     """Grid cells shared by more than one (unit, site), for manual review."""
-    rows = _cell_rows(df, precision)
-    per_site = rows.groupBy("cell_lat", "cell_lon", "unit", "site").agg(F.count("*").alias("n"))
+    return _shared_cells(cell_places(df, precision))
+
+
+def _shared_cells(places: DataFrame) -> DataFrame:
+    per_site = places.groupBy("cell_lat", "cell_lon", "unit", "site").agg(F.sum("n").alias("n"))
     return (per_site.groupBy("cell_lat", "cell_lon").agg(
         F.count("*").cast("int").alias("site_count"),
         F.array_sort(F.collect_list(F.concat_ws(" / ", "unit", "site"))).alias("sites"),
