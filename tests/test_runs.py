@@ -108,3 +108,23 @@ def test_corrections_that_lead_back_to_themselves_are_an_error(spark):
     fixes = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "old_name string, new_name string")
     with pytest.raises(ValueError, match="lead back"):
         taxonomy.close_fix_chains(fixes, max_rounds=6)
+
+
+@pytest.fixture
+def divided(spark, odd_dir, tmp_path):
+    """The odd tables with the survey as a folder of several files."""
+    folder = tmp_path / "divided"
+    folder.mkdir()
+    for name in os.listdir(odd_dir):
+        if name != "survey_rows.parquet":
+            (folder / name).symlink_to(os.path.join(odd_dir, name))
+    spark.read.parquet(os.path.join(odd_dir, "survey_rows.parquet")).repartition(3).write.parquet(str(folder / "survey_rows.parquet"))
+    return str(folder)
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_daily_counts_read_a_survey_of_several_files(spark, odd_dir, divided):
+    assert same_rows(jobs.stream_daily_upload_counts(spark, divided), jobs.stream_daily_upload_counts(spark, odd_dir))
