@@ -128,3 +128,7 @@ def same_rows(a, b):
 
 def test_daily_counts_read_a_survey_of_several_files(spark, odd_dir, divided):
     assert same_rows(jobs.stream_daily_upload_counts(spark, divided), jobs.stream_daily_upload_counts(spark, odd_dir))
+
+
+def test_ingest_stream_reads_a_survey_of_several_files(spark, odd_dir, divided):
+    assert same_rows(jobs.stream_survey_ingest(spark, divided), jobs.stream_survey_ingest(spark, odd_dir))
