@@ -132,3 +132,7 @@ def test_daily_counts_read_a_survey_of_several_files(spark, odd_dir, divided):
 
 def test_ingest_stream_reads_a_survey_of_several_files(spark, odd_dir, divided):
     assert same_rows(jobs.stream_survey_ingest(spark, divided), jobs.stream_survey_ingest(spark, odd_dir))
+
+
+def test_visit_assembly_reads_a_survey_of_several_files(spark, odd_dir, divided):
+    assert same_rows(jobs.stream_visit_assembly(spark, divided), jobs.stream_visit_assembly(spark, odd_dir))
