@@ -1,7 +1,7 @@
 """Row-level preparation of survey rows: renaming source columns, parsing
-coordinates and dates, filling defaults and recoding flags.
+coordinates and dates, filling defaults, recoding flags and dropping copies.
 
-All are narrow transformations (no shuffle) made of native expressions.
+All but the last are narrow transformations (no shuffle) made of native expressions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ornispark.functions import columns as C
+from ornispark.operators.repeats import split_repeated
 from ornispark.schema import BANDS
 
 # Survey source column -> model field name (columns not listed are dropped).
@@ -100,4 +101,5 @@ def recode_flags(df: DataFrame) -> DataFrame:
 
 def dedupe_rows(df: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per record id; rows sharing an id are exact copies, so any copy will do."""
-    return df.dropDuplicates([key])
+    single, repeated = split_repeated(df, [key])
+    return single.unionByName(repeated.dropDuplicates([key]))
