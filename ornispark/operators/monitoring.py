@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ornispark.functions import columns as C
 from ornispark.functions.ids import stable_id
 from ornispark.operators.taxonomy import CURRENT_RELEASE, resolve_species, species_lookup
+from ornispark.operators.repeats import split_repeated
 from ornispark.schema import POINT_KEY
 
 EVENT_FIELDS = ["time", "weather_desc", "temperature", "wind", "clouds", "precipitation", "disturbances",
@@ -159,13 +160,15 @@ def extract_observations(df: DataFrame, taxa: DataFrame, year: int = CURRENT_REL
 def with_occurrence(rows: DataFrame, key: str = "record_id") -> DataFrame:
     """Numbers the copies of each record 1..n, keeping every copy.
 
-    Copies of a record are identical, so they are first counted by grouping
-    on the whole row (a hash aggregation combined map-side, even when one
-    record has a great many copies) and then regenerated with their
-    occurrence numbers.
+    Records that occur once, most of them, are number 1 and stay where they
+    are. Copies of a record are identical, so they are counted by grouping on
+    the whole row (a hash aggregation combined map-side, even when one record
+    has a great many copies) and then regenerated with their occurrence numbers.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
-    return counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("occurrence"))
+    single, repeated = split_repeated(rows, [key])
+    counted = repeated.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    numbered = counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("occurrence"))
+    return single.withColumn("occurrence", F.lit(1).cast("bigint")).unionByName(numbered)
 
 
 def rejected_observations(df: DataFrame, taxa: DataFrame, year: int = CURRENT_RELEASE) -> DataFrame:

@@ -17,3 +17,10 @@ def test_only_repeated_records_are_compared_for_copies(spark):
     assert sorted(r.n for r in single.collect()) == [2, 3, 4] and [r.n for r in repeated.collect()] == [1, 1]
     assert "LeftAnti" in plan(prep.dedupe_rows(rows))
     assert sorted(r.n for r in prep.dedupe_rows(rows).collect()) == [1, 2, 3, 4]
+
+
+def test_only_repeated_records_are_grouped_to_number_them(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("b", 3)], "record_id string, n int")
+    numbered = monitoring.with_occurrence(rows)
+    assert "LeftAnti" in plan(numbered)
+    assert sorted(tuple(r) for r in numbered.collect()) == [("a", 1, 1), ("a", 1, 2), ("b", 2, 1), ("b", 3, 1)]
