@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ornispark.operators import monitoring as M
+from ornispark.operators.repeats import split_repeated
 from ornispark.operators.taxonomy import CURRENT_RELEASE
 from ornispark.schema import MONITORING_TABLES, POINT_KEY
 from ornispark.sources import model_store as store
@@ -73,26 +74,25 @@ def check_table(spark: SparkSession, name: str, df: DataFrame, spec: TableSpec,
                 parents: dict[str, str] | None = None) -> list[str]:
     """Problems found in a table before it is published: missing values, repeated keys, dangling references.
 
-    Required values and key uniqueness are checked in one aggregation; all
-    references are checked in one union of anti-joins, each stopping at its
-    first dangling row. Only a few flags reach the driver.
+    Only rows whose key may be repeated are grouped by it. All references are
+    checked in one union of anti-joins on their distinct values, each stopping
+    at the first dangling one. Only a few flags reach the driver.
     """
     problems = []
     missing = None
     for c in spec.required:
         e = F.col(c).isNull()
         missing = e if missing is None else missing | e
-    flags = (df.groupBy(*spec.key).agg(F.count("*").alias("_n"), F.max(missing).alias("_miss"))
-             .agg(F.max(F.col("_n") > 1).alias("dup"), F.max("_miss").alias("miss")).first())
-    if flags is not None and flags.miss:
+    if df.agg(F.max(missing)).first()[0]:
         problems.append(f"{name}: required value missing")
-    if flags is not None and flags.dup:
+    _, repeated = split_repeated(df.select(*spec.key), spec.key)
+    if not repeated.groupBy(*spec.key).agg(F.count("*").alias("_n")).filter("_n > 1").isEmpty():
         problems.append(f"{name}: repeated key {spec.key}")
     probes = []
     for i, (col, parent, pcol) in enumerate(spec.references):
         path = (parents or {}).get(parent) or store.table_path(root, parent)
         rows = spark.read.parquet(path).select(F.col(pcol).alias("_p"))
-        dangling = df.filter(F.col(col).isNotNull()).join(rows, F.col(col) == F.col("_p"), "left_anti")
+        dangling = df.filter(F.col(col).isNotNull()).select(col).distinct().join(rows, F.col(col) == F.col("_p"), "left_anti")
         probes.append(dangling.select(F.lit(i).alias("ref")).limit(1))
     if probes:
         found = probes[0]
