@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ornispark.operators import monitoring as M
-from ornispark.operators.repeats import split_repeated
+from ornispark.operators.repeats import split_repeated, without
 from ornispark.operators.taxonomy import CURRENT_RELEASE
 from ornispark.schema import MONITORING_TABLES, POINT_KEY
 from ornispark.sources import model_store as store
@@ -217,8 +217,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, taxa: DataFrame, breedin
         part = f"{name}/batch={batch_name}"
         new = specs[name].build()
         if store.table_complete(spark, root, name):
-            existing = store.read_table(spark, root, name).select(*keys)
-            new = new.join(existing, keys, "left_anti")
+            new = without(new, store.read_table(spark, root, name), keys)
         if store.table_complete(spark, root, part):  # late rows of a batch get a part of their own
             if new.isEmpty():
                 continue

@@ -24,3 +24,9 @@ def test_only_repeated_records_are_grouped_to_number_them(spark):
     numbered = monitoring.with_occurrence(rows)
     assert "LeftAnti" in plan(numbered)
     assert sorted(tuple(r) for r in numbered.collect()) == [("a", 1, 1), ("a", 1, 2), ("b", 2, 1), ("b", 3, 1)]
+
+
+def test_rows_already_loaded_are_found_by_fingerprint(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "id string")
+    left = repeats.without(rows, spark.createDataFrame([("b",), ("c",)], "id string"), ["id"])
+    assert {r.id for r in left.collect()} == {"a", None}
