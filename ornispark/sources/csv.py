@@ -16,6 +16,8 @@ from ornispark.functions.columns import blank_to_null
 from ornispark.schema import SURVEY_SCHEMA
 from ornispark.sources import model_store as store
 
+#: Rows of a survey file, about 60 MB.
+ROWS_PER_FILE = 200_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -56,13 +58,14 @@ def ingest_csv(spark: SparkSession, path: str, root: str, encoding: str = "UTF-8
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Writes headed CSV in a fixed column order; nulls as empty fields, text quoted where needed.
 
-    The header is written even when there are no rows.
+    The header is written even when there are no rows. One task reads a whole
+    file, so files are kept to ROWS_PER_FILE rows.
     """
     cols = columns or df.columns
     (df.select(*cols).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("maxRecordsPerFile", ROWS_PER_FILE).option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
      .csv(path))
 
 

@@ -30,3 +30,11 @@ def test_rows_already_loaded_are_found_by_fingerprint(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "id string")
     left = repeats.without(rows, spark.createDataFrame([("b",), ("c",)], "id string"), ["id"])
     assert {r.id for r in left.collect()} == {"a", None}
+
+
+def test_long_surveys_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 2)
+    path = str(tmp_path / "out")
+    csv.write_csv(spark.range(5).coalesce(1).withColumn("t", F.lit("x\ny")), path)
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 3
+    assert sorted(tuple(r) for r in csv.read_csv_as_text(spark, path, ["id", "t"]).collect()) == [(str(i), "x\ny") for i in range(5)]
