@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ornispark.functions import columns as C
+from ornispark.operators.prep import dedupe_rows
 from ornispark.operators.taxonomy import CURRENT_RELEASE, resolve_species
 from ornispark.schema import POINT_KEY
 
@@ -38,7 +39,7 @@ class BreedingModel:
 
 def pair_features(survey: DataFrame, taxa: DataFrame, year: int = CURRENT_RELEASE) -> DataFrame:
     """One row per recorded (unit, species) with survey-derived features."""
-    rows = survey.dropDuplicates(["record_id"]).withColumn(
+    rows = dedupe_rows(survey).withColumn(
         "event_date", C.visit_date(F.col("date"), F.col("year"), F.col("season")))
     visit = F.struct("campaign", "season", *POINT_KEY, "event_date")
     unit = rows.groupBy("unit").agg(
