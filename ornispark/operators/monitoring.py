@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ornispark.functions import columns as C
 from ornispark.functions.ids import stable_id
 from ornispark.operators.taxonomy import CURRENT_RELEASE, resolve_species, species_lookup
-from ornispark.operators.repeats import split_repeated
+from ornispark.operators.repeats import fingerprint, set_apart, split_repeated
 from ornispark.schema import POINT_KEY
+from ornispark.sources.tables import staged
 
 EVENT_FIELDS = ["time", "weather_desc", "temperature", "wind", "clouds", "precipitation", "disturbances",
                 "monitors_name", "pilot"]
@@ -119,10 +120,18 @@ def extract_campaigns(df: DataFrame) -> DataFrame:
 
 
 def extract_events(df: DataFrame) -> DataFrame:
-    """One row per visit (campaign, point key, visit date) with the fields of its smallest record."""
-    rows = with_visit_date(df)
-    agg = rows.groupBy("campaign", *POINT_KEY, "event_date").agg(
-        F.min_by(F.struct(*EVENT_FIELDS), F.col("record_id")).alias("_e"))
+    """One row per visit (campaign, point key, visit date) with the fields of its smallest record.
+
+    Most visits have the same fields in all records, so their distinct rows will do; only the
+    records of the other visits are compared.
+    """
+    rows, visit = with_visit_date(df), ["campaign", *POINT_KEY, "event_date"]
+    fields = F.when(F.col("record_id").isNotNull(), F.struct(*EVENT_FIELDS)).alias("_e")
+    variants = staged(rows.select(*visit, fields).distinct(), "visits")
+    disputed = staged(variants.groupBy(fingerprint(visit).alias("mark")).agg(F.count("*").alias("n")).filter("n > 1").select("mark"), "disputed")
+    agreed, _ = set_apart(variants, visit, disputed)
+    _, compared = set_apart(rows.select(*visit, "record_id", *EVENT_FIELDS), visit, disputed)
+    agg = agreed.unionByName(compared.groupBy(*visit).agg(F.min_by(F.struct(*EVENT_FIELDS), F.col("record_id")).alias("_e")))
     return agg.select(
         stable_id("monitoring_event", "campaign", *POINT_KEY, "event_date").alias("event_id"),
         campaign_id().alias("campaign_id"), point_id().alias("point_id"),

@@ -38,3 +38,12 @@ def test_long_surveys_are_written_as_several_files(spark, tmp_path, monkeypatch)
     csv.write_csv(spark.range(5).coalesce(1).withColumn("t", F.lit("x\ny")), path)
     assert len(list((tmp_path / "out").glob("part-*.csv"))) == 3
     assert sorted(tuple(r) for r in csv.read_csv_as_text(spark, path, ["id", "t"]).collect()) == [(str(i), "x\ny") for i in range(5)]
+
+
+def test_only_visits_with_differing_fields_compare_their_records(spark):
+    # made up for the test: the second visit was written down with two times
+    rows = survey(spark, [{"point_name": "P1", "time": "06:00"}, {"point_name": "P1", "time": "06:00"},
+                          {"point_name": "P2", "time": "07:00"}, {"point_name": "P2", "time": "05:00"}])
+    events = monitoring.extract_events(rows)
+    assert "LeftAnti" in plan(events)
+    assert sorted((r.point_name, r.start_time) for r in events.collect()) == [("P1", "06:00"), ("P2", "07:00")]
