@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ornispark.functions import columns as C
 from ornispark.functions import geo
 from ornispark.operators.clusters import proximity_groups
+from ornispark.operators.repeats import MOST_SENT, fingerprint, sent_if_small
 from ornispark.schema import MEAN_EARTH_RADIUS_M, POINT_KEY
 from ornispark.sources.tables import staged
 
@@ -218,6 +219,22 @@ class CleanedPositions:
     summary: DataFrame
 
 
+def _with_class(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds the class and chosen position of their point to the rows marked `_located`.
+
+    `summary` lists the points of all these rows. So where no two of them have the same fingerprint, it
+    tells them apart, and the points that aren't unique are sent to the rows instead of shuffling these.
+    """
+    values = ["point_class", "chosen_latitude", "chosen_longitude"]
+    marked = summary.select(fingerprint(keys).alias("_mark"), *values)
+    several = marked.filter(F.col("point_class") != UNIQUE)
+    if several.count() > MOST_SENT or not marked.groupBy("_mark").count().filter("count > 1").isEmpty():
+        j = prefixed(summary.select(*keys, *values), keys, "_c_")
+        return rows.join(j, null_safe_on(rows, j, keys, "_c_") & F.col("_located"), "left").drop(*[f"_c_{k}" for k in keys])
+    found = rows.join(F.broadcast(several), (fingerprint(keys) == F.col("_mark")) & F.col("_located"), "left").drop("_mark")
+    return found.withColumn("point_class", F.coalesce("point_class", F.when(F.col("_located"), F.lit(UNIQUE))))
+
+
 def clean_point_positions(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M,
                           keys: list[str] = POINT_KEY) -> CleanedPositions:
     """Snaps auto-corrected points to their latest position and drops located rows of flagged points.
@@ -231,18 +248,14 @@ def clean_point_positions(df: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_
     # One row per point, reused by the cleaned rows and all three reports: computed once, lineage cut.
     history = staged(position_history(rows, keys), "positions")
     summary = staged(point_summary(rows, keys, threshold_m, history), "point_summary")
-    cls = summary.select(*keys, "point_class", "chosen_latitude", "chosen_longitude")
-    has = C.located()
-    joined = rows.withColumn("_located", has)
-    j = prefixed(cls, keys, "_c_")
-    joined = joined.join(j, null_safe_on(joined, j, keys, "_c_") & F.col("_located"), "left")
+    joined = _with_class(rows.withColumn("_located", C.located()), summary, keys)
     corrected = F.col("point_class") == F.lit(CORRECTED)
     out = joined.withColumns({
         "latitude": F.when(corrected, F.col("chosen_latitude")).otherwise(F.col("latitude")),
         "longitude": F.when(corrected, F.col("chosen_longitude")).otherwise(F.col("longitude")),
     })
     is_flagged = F.coalesce(F.col("point_class") == F.lit(FLAGGED), F.lit(False))
-    extra = ["_located", "chosen_latitude", "chosen_longitude", *[f"_c_{k}" for k in keys]]
+    extra = ["_located", "chosen_latitude", "chosen_longitude"]
     kept = out.filter(~is_flagged).drop(*extra)
     dropped = out.filter(is_flagged).drop(*extra)
     return CleanedPositions(rows=kept, dropped=dropped, flagged=flagged_points(rows, threshold_m, keys, summary, history),
@@ -357,6 +370,7 @@ def unify_point_names(df: DataFrame, precision: float = 1e-4) -> UnifiedNames:
     t = (targets
          .select(*[F.col(c).alias(f"_t_{c}") for c in CELL], F.col("target.name").alias("_t_name"),
                  F.col("target.la").alias("_t_lat"), F.col("target.lo").alias("_t_lon")))
+    t = sent_if_small(t)
     cond = None
     for c in CELL:
         e = rows[c] == t[f"_t_{c}"]

@@ -47,3 +47,16 @@ def test_only_visits_with_differing_fields_compare_their_records(spark):
     events = monitoring.extract_events(rows)
     assert "LeftAnti" in plan(events)
     assert sorted((r.point_name, r.start_time) for r in events.collect()) == [("P1", "06:00"), ("P2", "07:00")]
+
+
+def test_rows_stay_in_place_when_their_positions_are_cleaned(spark):
+    rows = survey(spark, [{"point_name": "P1", "lat": "31.5", "lon": "35.5", "year": 2019}, {"point_name": "P1", "lat": "31.50001", "lon": "35.5", "year": 2020},
+                          {"point_name": "P2", "lat": "31.6", "lon": "35.5"}, {"point_name": "P3"}])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = spatial.clean_point_positions(rows).rows
+        assert "SortMergeJoin" not in plan(cleaned)
+        found = sorted((r.point_name, r.latitude or 0, r.point_class or "") for r in cleaned.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == [("P1", 31.50001, "auto_corrected"), ("P1", 31.50001, "auto_corrected"), ("P2", 31.6, "unique"), ("P3", 0, "")]
