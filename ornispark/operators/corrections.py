@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ornispark.functions import columns as C
+from ornispark.operators.repeats import sent_if_small
 from ornispark.sources.tables import staged
 
 RULE_KEY = ["unit", "site", "point_name"]
@@ -108,7 +109,7 @@ def _last_set(matched: Column, field: str) -> Column:
 def match_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds `_matched`: the rules of the row's key that match it, by ascending rule id."""
     rows = df if "latitude" in df.columns else C.with_coordinates(df)
-    keyed = rules_by_key(rules)
+    keyed = sent_if_small(rules_by_key(rules))
     joined = rows.join(keyed, RULE_KEY, "left")
     # Rows whose point has no rule (most rows) skip the array work: their match list is null.
     return joined.withColumn("_matched", F.when(F.col("_rules").isNotNull(), F.filter(F.col("_rules"), _batch_match))
@@ -162,7 +163,7 @@ def near_rules(rules: DataFrame) -> DataFrame:
 def match_near_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds `_near`: the second-stage renames whose box holds the row's position strictly inside, by ascending rule id."""
     rows = df if "latitude" in df.columns else C.with_coordinates(df)
-    joined = rows.join(rules_by_key(near_rules(rules)), RULE_KEY, "left")
+    joined = rows.join(sent_if_small(rules_by_key(near_rules(rules))), RULE_KEY, "left")
 
     def hit(r):
         years_ok = r["years"].isNull() | F.coalesce(F.array_contains(r["years"], F.col("year")), F.lit(False))
