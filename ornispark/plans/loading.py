@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ornispark.operators import monitoring as M
-from ornispark.operators.repeats import split_repeated, without
+from ornispark.operators.repeats import fingerprint, sent_if_small, set_apart, split_repeated, without
 from ornispark.operators.taxonomy import CURRENT_RELEASE
 from ornispark.schema import MONITORING_TABLES, POINT_KEY
 from ornispark.sources import model_store as store
@@ -154,10 +154,12 @@ def load_cleaned_survey(spark: SparkSession, cleaned: DataFrame, taxa: DataFrame
     loaded units only. Returns (table_name, row_count) of all tables.
     """
     store.write_table(spark, conflicting_points(cleaned), root, "review_point")
-    review = store.read_table(spark, root, "review_point").select(*[F.col(k).alias(f"_r_{k}") for k in POINT_KEY])
+    points = store.read_table(spark, root, "review_point")
+    review = sent_if_small(points.select(*[F.col(k).alias(f"_r_{k}") for k in POINT_KEY]))
+    clear, suspect = set_apart(cleaned, POINT_KEY, points.select(fingerprint(POINT_KEY)))
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in POINT_KEY])
-    store.write_table(spark, cleaned.join(review, same, "left_semi"), root, "review_row")
-    loaded = staged(cleaned.join(review, same, "left_anti"), "loaded_rows")
+    store.write_table(spark, suspect.join(review, same, "left_semi"), root, "review_row")
+    loaded = staged(clear.unionByName(suspect.join(review, same, "left_anti")), "loaded_rows")
     load_monitoring_model(spark, loaded, taxa, breeding.join(loaded.select("unit").distinct(), "unit", "left_semi"), root)
     return table_counts(spark, root, MONITORING_TABLES + ["rejected_observation", "review_point", "review_row"])
 
