@@ -8,7 +8,7 @@ kept apart with their line text instead of being dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,9 +18,28 @@ from ornispark.sources import model_store as store
 
 #: Rows of a survey file, about 60 MB.
 ROWS_PER_FILE = 200_000
+#: Bytes of a file from which on several tasks read it, if every record is one line.
+SHARED_FROM = 128 << 20
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def _is_whole_record(line: Column) -> Column:
+    """Whether a line, known to begin a record, surely ends it too: all its quotes enclose whole fields."""
+    text = F.regexp_replace(line, r"\r\z", "")
+    unquoted = F.regexp_replace(F.replace(text, F.lit('""'), F.lit("")), '(?<![^,])"[^"]*"(?![^,])', "")
+    return ~unquoted.rlike(r'["\r]') & ~text.rlike(r"^\s+$")
+
+
+def _shared(spark: SparkSession, path: str, encoding: str) -> Column:
+    """Which files several tasks can read: large ones in which every line is a whole record."""
+    if encoding.upper().startswith(("UTF-16", "UTF-32")):
+        return F.lit(False)
+    large, file = F.col("_metadata.file_size") >= SHARED_FROM, F.col("_metadata.file_path")
+    lines = spark.read.option("lineSep", "\n").text(path).filter(large)
+    broken = lines.filter(~_is_whole_record(F.col("value"))).select(file.alias("file")).distinct().collect()
+    return large & ~file.isin([row.file for row in broken])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = SURVEY_SCHEMA,
              encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
     """(rows in the declared schema, rejected rows) of headed CSV files.
@@ -28,16 +47,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = SURVEY_SCHEM
     Columns are read by position, so a byte-order mark before the header is
     harmless. A line with a value that does not convert, or with too few or too
     many fields, is rejected whole: `line` holds its text as written. Quoted line
-    breaks are allowed, so one task reads a whole file; deliver large surveys as
-    many files. Charsets other than Unicode, Latin-1 and ASCII, such as
-    windows-1255, need `spark.sql.legacy.javaCharsets` set to true.
+    breaks are allowed, but one task reads the whole of a file that has them;
+    other large files are shared among tasks. Charsets other than Unicode, Latin-1
+    and ASCII, such as windows-1255, need `spark.sql.legacy.javaCharsets` set to true.
     """
-    raw = (spark.read.schema(T.StructType([*schema.fields, T.StructField("_line", T.StringType())]))
-           .option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", encoding).option("enforceSchema", True)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
+    reader = (spark.read.schema(T.StructType([*schema.fields, T.StructField("_line", T.StringType())]))
+              .option("header", True).option("escape", '"')
+              .option("encoding", encoding).option("enforceSchema", True)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    shared = _shared(spark, path, encoding)
+    raw = reader.option("multiLine", True).csv(path).filter(~shared).unionByName(
+        reader.option("multiLine", False).csv(path).filter(shared))
     # Spark only converts the columns that a query uses. This condition, always true, uses them all, so
     # that a line is judged by every value, whichever columns are selected later.
     raw = raw.filter(F.hash(*[f.name for f in schema.fields]) >= -(1 << 31))

@@ -1,6 +1,7 @@
 """Whole survey rows are moved between tasks only where a result needs it."""
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ornispark.operators import monitoring, prep, repeats, spatial
 from ornispark.sources import csv
@@ -40,6 +41,29 @@ def test_long_surveys_are_written_as_several_files(spark, tmp_path, monkeypatch)
     assert sorted(tuple(r) for r in csv.read_csv_as_text(spark, path, ["id", "t"]).collect()) == [(str(i), "x\ny") for i in range(5)]
 
 
+def test_several_tasks_read_a_large_file_unless_values_hold_line_breaks(spark, tmp_path, monkeypatch):
+    # made up for the test: quotes and commas in values, a stray quote, and lines that are too short or not numbers
+    plain = ['"a ""b"", c",1', "d,2", '"",3', '"e, f"', "g,x", '"""h""",4', "", '"i","5"'] * 20
+    files = {"plain": plain, "breaks": [*plain, '"j\nk,l",6', '"m\n""n""",7'], "stray": [*plain, 'o"p,8', "q,9"]}
+    schema, read = StructType.fromDDL("t string, n int"), {}
+    for name, lines in files.items():
+        for end in ("\n", "\r\n"):
+            path = tmp_path / f"{name}{len(end)}.csv"
+            path.write_bytes(("\ufeff" + end.join(['"t",n', *lines]) + end).encode())
+            read[str(path)] = [sorted(map(repr, part.collect())) for part in csv.read_csv(spark, str(path), schema)]
+    monkeypatch.setattr(csv, "SHARED_FROM", 1)
+    monkeypatch.setitem(read, str(tmp_path), [sorted(row for parts in read.values() for row in parts[i]) for i in (0, 1)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        for path, (good, bad) in read.items():
+            rows, rejects = csv.read_csv(spark, path, schema)
+            assert sorted(map(repr, rows.collect())) == good and sorted(map(repr, rejects.collect())) == bad
+            tasks = rows.select(F.spark_partition_id()).distinct().count()
+            assert tasks > 3 if "plain" in path or path == str(tmp_path) else tasks == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_only_visits_with_differing_fields_compare_their_records(spark):
     # made up for the test: the second visit was written down with two times
     rows = survey(spark, [{"point_name": "P1", "time": "06:00"}, {"point_name": "P1", "time": "06:00"},
